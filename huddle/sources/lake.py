@@ -30,16 +30,31 @@ def checkpoint_base(spark: SparkSession) -> str | None:
 
 
 def session_lake_root(spark: SparkSession) -> str:
-    """Root folder for lakes written by this session: `huddle.lake.root`, else below the checkpoint folder."""
+    """Root folder for lakes written by this session.
+
+    `huddle.lake.root` if set, else a folder below the checkpoint folder, else below the SQL
+    warehouse folder -- all shared locations on a cluster.
+    """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    base = checkpoint_base(spark)
+    base = checkpoint_base(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        raise RuntimeError(f"set {LAKE_ROOT_CONF} or a checkpoint folder (spark.checkpoint.dir) for the lake")
+        raise RuntimeError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir for the lake")
     return base.rstrip("/") + "/huddle-lake"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` and continue from the stored copy: a reliable checkpoint when the session has a
+    checkpoint folder, else a Parquet table written below the lake root."""
+    spark = df.sparkSession
+    if checkpoint_base(spark) and spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{session_lake_root(spark)}/_lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class Landing:
     """Raw feeds as landed: one `<name>.parquet` per feed in one folder."""
 

@@ -85,15 +85,26 @@ def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90) -> Da
 
     per_segment = blocked_probes.select("a", "la", "lb", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("j"))
     p_start, p_size = _segment(F.col("lb"), F.col("k"), F.col("j"))
-    per_segment = per_segment.select("a", "la", "lb", "j", p_start.alias("p"), p_size.alias("L"), "k")
-    q_lo = F.greatest(F.lit(0), F.col("p") - F.col("k"))
-    q_hi = F.least(F.col("la") - F.col("L"), F.col("p") + F.col("k"))
-    substrings = per_segment.select("a", "lb", "j", "L", F.explode(_seq(q_lo, q_hi)).alias("q"))
+    per_segment = per_segment.select("a", "la", "lb", "j", p_start.alias("p"), p_size.alias("L"))
+    # A surviving segment shifted by s costs at least |s| edits before it and |delta - s| after it,
+    # where delta = la - lb; the pair allows at most K = floor((la + lb)(100 - t) / 100) edits.
+    delta = F.col("la") - F.col("lb")
+    budget = F.floor((F.col("la") + F.col("lb")) * F.lit(100 - t) / F.lit(100)).cast("int")
+    half = F.floor((budget - F.abs(delta)) / 2).cast("int")
+    q_lo = F.greatest(F.lit(0), F.col("p") + F.least(F.lit(0), delta) - half)
+    q_hi = F.least(F.col("la") - F.col("L"), F.col("p") + F.greatest(F.lit(0), delta) + half)
+    substrings = per_segment.where(F.abs(delta) <= budget).select(
+        "a", "lb", "j", "L", F.explode(_seq(q_lo, q_hi)).alias("q")
+    )
     substrings = substrings.select("a", "lb", "j", F.substring(F.col("a"), F.col("q") + 1, F.col("L")).alias("seg"))
 
     blocked = substrings.join(segments, ["seg", "lb", "j"]).select("a", "b")
     banded = banded_probes.select("a", "lb").join(banded_b.select("b", "lb"), "lb").select("a", "b")
     candidates = blocked.unionByName(banded).distinct()
+    # The score runs in Python: spread the candidates over enough tasks to keep every core busy.
+    spark = probe.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    candidates = candidates.repartition(2 * tasks)
 
     scored = candidates.withColumn("lcs", lcs_length_udf(F.col("a"), F.col("b")))
     total = F.length("a") + F.length("b")

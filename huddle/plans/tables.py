@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from huddle.operators import features, masters, resolve
@@ -42,8 +43,8 @@ class Tables:
     # -- staging ---------------------------------------------------------------------------
     @cached_property
     def combine(self) -> DataFrame:
-        """Staged combine prospects (from the HTML exports)."""
-        return html_tables.stage_combine(self.read("combine_exports"))
+        """Staged combine prospects (from the HTML exports); kept, since resolution reads it twice."""
+        return html_tables.stage_combine(self.read("combine_exports")).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def team_stats(self) -> DataFrame:
@@ -57,7 +58,8 @@ class Tables:
     # -- masters ---------------------------------------------------------------------------
     @cached_property
     def master_players(self) -> DataFrame:
-        return masters.master_players(self.read("rosters"))
+        """One row per player; kept, since every resolution pass and the graph read it."""
+        return masters.master_players(self.read("rosters")).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def master_teams(self) -> DataFrame:

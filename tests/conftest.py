@@ -5,8 +5,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package's Arrow helpers, so they need the checkout on their path.
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if REPO not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + paths)
     scratch = tempfile.mkdtemp(prefix="huddle-test-")
     session = (
         SparkSession.builder.master("local[4]")

@@ -17,6 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.functions.text import athletic_group, canonical_team, durability_group, name_key, resolver_group
+from huddle.functions.vocab import (
+    ATHLETIC_GROUPS,
+    DURABILITY_GROUPS,
+    NAME_SUFFIXES,
+    RELOCATED_CODES,
+    RESOLVER_GROUPS,
+    TEAM_ALIASES,
+)
 from huddle.operators import cleaning, features, masters, peers, resolve, serving, upsert
 from huddle.plans import graph as graphs
 from huddle.plans import lake_build, traversal
@@ -36,6 +44,87 @@ TEAM_COLUMNS = [
 ]
 
 
+# ---- reference SQL ------------------------------------------------------------------------------
+# DuckDB SQL over the raw feeds (each registered as a view under its name), stating the result of
+# the job beside which it stands, where plain SQL can state it. The tests compare the jobs with it.
+
+def _sql_map(expr: str, mapping: dict, default: str) -> str:
+    """A SQL CASE that looks `expr` up in a literal mapping, else `default`."""
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {expr} {whens} ELSE {default} END"
+
+
+def _sql_team(col: str) -> str:
+    return _sql_map(f"upper({col})", TEAM_ALIASES, f"upper({col})")
+
+
+def _sql_strip(col: str) -> str:
+    return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+
+
+_STAGED_COMBINE_SQL = r"""
+combine_rows AS (
+    SELECT export_id, unnest(regexp_extract_all(
+        CASE WHEN regexp_matches(tbl, '(?is)<tbody\b')
+             THEN regexp_extract(tbl, '(?is)<tbody\b[^>]*>(.*?)</tbody\s*>', 1)
+             ELSE regexp_replace(tbl, '(?is)<thead\b.*?</thead\s*>', '', 'g') END,
+        '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1)) AS tr
+    FROM (SELECT export_id,
+                 regexp_extract(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?</table\s*>', 0) AS tbl
+          FROM combine_exports)
+),
+combine_cells AS (
+    SELECT export_id, list_transform(
+        regexp_extract_all(tr, '(?is)<t[hd]\b[^>]*>(.*?)</t[hd]\s*>', 1),
+        lambda c: nullif(trim(regexp_replace(
+            replace(replace(replace(replace(replace(regexp_replace(c, '<[^>]*>', '', 'g'),
+                '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', chr(39)), '&amp;', '&'),
+            '\s+', ' ', 'g')), '')) AS cells
+    FROM combine_rows
+),
+combine_typed AS (
+    SELECT export_id, cells, string_split(cells[13], '/') AS dp FROM combine_cells
+),
+combine AS (
+    SELECT CAST(export_id AS BIGINT) AS export_id,
+           cells[1] AS player_name, cells[2] AS position, cells[3] AS school,
+           CASE WHEN regexp_matches(cells[5], '^\s*(\d+)-(\d+)')
+                THEN 12 * CAST(regexp_extract(cells[5], '^\s*(\d+)-(\d+)', 1) AS DOUBLE)
+                     + CAST(regexp_extract(cells[5], '^\s*(\d+)-(\d+)', 2) AS DOUBLE) END AS height_in,
+           TRY_CAST(cells[6] AS DOUBLE) AS weight_lbs, TRY_CAST(cells[7] AS DOUBLE) AS forty_yard,
+           TRY_CAST(cells[8] AS DOUBLE) AS vertical_in, TRY_CAST(cells[9] AS DOUBLE) AS bench_reps,
+           TRY_CAST(cells[10] AS DOUBLE) AS broad_jump_in, TRY_CAST(cells[11] AS DOUBLE) AS three_cone,
+           TRY_CAST(cells[12] AS DOUBLE) AS shuttle,
+           CASE WHEN len(dp) >= 4 THEN trim(dp[1]) END AS draft_team,
+           CASE WHEN len(dp) >= 4 THEN trim(dp[2]) END AS draft_round,
+           CASE WHEN len(dp) >= 4 THEN TRY_CAST(regexp_extract(dp[3], '(\d+)', 1) AS INTEGER) END AS draft_pick,
+           CASE WHEN len(dp) >= 4 THEN TRY_CAST(regexp_extract(dp[4], '(\d{4})', 1) AS INTEGER) END AS draft_year
+    FROM combine_typed
+)"""
+
+_PROSPECT_COLUMNS_SQL = (
+    "player_name, position, school, height_in, weight_lbs, forty_yard, vertical_in, bench_reps, "
+    "broad_jump_in, three_cone, shuttle, draft_team, draft_round, draft_pick, draft_year"
+)
+
+_MASTER_PLAYERS_CTE_SQL = (
+    "master AS (SELECT gsis_id AS player_id, "
+    + ", ".join(
+        f"arg_max({src}, ({'season'}, {src})) FILTER (WHERE {src} IS NOT NULL) AS {out}"
+        for src, out in masters.PLAYER_ATTRIBUTES
+    )
+    + ", CAST(min(season) AS INTEGER) AS first_season, CAST(max(season) AS INTEGER) AS last_season, "
+    + ", ".join(f"arg_max({c}, (season, {c})) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in masters.OUTSIDE_IDS)
+    + " FROM rosters WHERE gsis_id IS NOT NULL GROUP BY gsis_id)"
+)
+
+_TEAM_STATS_CTE_SQL = """team_stats AS (
+    SELECT *,
+           CASE WHEN wins + losses + ties <> 0 THEN (wins + 0.5 * ties) / (wins + losses + ties) END AS win_pct,
+           CASE WHEN wins + losses + ties <> 0 THEN score_differential / (wins + losses + ties) END AS point_diff_per_game
+    FROM team_statistics)"""
+
+
 def _open(spark: SparkSession, source_dir: str) -> tuple[Landing, Tables, Lake]:
     ship_package(spark)
     landing = Landing(spark, source_dir)
@@ -51,24 +140,48 @@ def _staged(spark: SparkSession, source_dir: str, feed: str) -> tuple[Lake, Data
 
 # ---- staging and masters ----------------------------------------------------------------------
 
+STAGED_COMBINE_SQL = "WITH " + _STAGED_COMBINE_SQL + " SELECT * FROM combine"
+
+
 def stage_combine_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse every combine HTML export into typed prospect rows and write the staged combine table."""
     _, t, lake = _open(spark, source_dir)
     return lake.write(t.combine, STAGED, "combine")
 
 
+STAGED_TEAM_STATISTICS_SQL = "WITH " + _TEAM_STATS_CTE_SQL + " SELECT * FROM team_stats"
+
+
 def stage_team_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the team statistics feed, add win rate and point differential per game, write it staged."""
     _, t, lake = _open(spark, source_dir)
     return lake.write(t.team_stats, STAGED, "team_statistics")
 
 
+STAGED_FEED_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, count(*) AS rows_written, 'ok' AS status FROM {feed}" + (f" WHERE {where}" if where else "")
+    for feed, where in [
+        ("rosters", "season BETWEEN 2010 AND 2024"), ("weekly_stats", "season BETWEEN 2010 AND 2024"),
+        ("schedules", "season BETWEEN 2010 AND 2024"), ("snap_counts", "season BETWEEN 2012 AND 2024"),
+        ("injury_reports", "season BETWEEN 2010 AND 2024"), ("draft_picks", "season BETWEEN 1980 AND 2024"),
+        ("player_contracts", None), ("player_crosswalk", None), ("franchises", None),
+    ]
+)
+
+
 def stage_feeds(spark: SparkSession, source_dir: str, start_year: int = 2010, end_year: int = 2024) -> DataFrame:
     """Stage every landed feed within its season bounds; one status row per feed."""
     landing, _, lake = _open(spark, source_dir)
     return lake_build.stage_feeds(landing, lake, start_year, end_year)
 
 
+SEASON_PARTITION_REWRITE_SQL = """
+SELECT * FROM snap_counts WHERE season IN (2023, 2024)
+UNION ALL
+SELECT * FROM snap_counts WHERE season NOT IN (2023, 2024) AND week <= 10
+"""
+
+
 def write_season_partitions(spark: SparkSession, source_dir: str, seasons: tuple[int, ...] = (2023, 2024)) -> DataFrame:
     """Replace only the listed seasons of a season-partitioned snap table; other seasons stay as stored.
 
@@ -84,24 +197,48 @@ def write_season_partitions(spark: SparkSession, source_dir: str, seasons: tuple
                          *[c for c in stored.columns if c not in ("game_id", "season")])
 
 
+MASTER_PLAYERS_SQL = "WITH " + _MASTER_PLAYERS_CTE_SQL + " SELECT * FROM master"
+
+
 def master_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """One master row per rostered player; writes curated master_players."""
     _, t, lake = _open(spark, source_dir)
     return lake.write(t.master_players, CURATED, "master_players")
 
 
+MASTER_TEAMS_SQL = f"""
+SELECT team_abbr AS team_id, team_name, team_nick, team_conf AS conference, team_division AS division,
+       team_color AS primary_color, team_color2 AS secondary_color,
+       team_abbr NOT IN ({", ".join(repr(c) for c in RELOCATED_CODES)}) AS is_active,
+       {_sql_map("team_abbr", TEAM_ALIASES, "team_abbr")} AS canonical_abbr
+FROM franchises
+"""
+
+
 def master_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     """One master row per franchise code; writes curated master_teams."""
     _, t, lake = _open(spark, source_dir)
     return lake.write(t.master_teams, CURATED, "master_teams")
 
 
+MASTER_GAMES_SQL = f"""
+SELECT game_id, season, week, game_type, gameday, gametime,
+       {_sql_team("home_team")} AS home_team, {_sql_team("away_team")} AS away_team,
+       home_score, away_score, result, total, overtime, stadium, roof, surface, temp, wind,
+       away_coach, home_coach, referee, div_game, spread_line, total_line
+FROM schedules WHERE game_id IS NOT NULL
+"""
+
+
 def master_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Master game table with canonical team codes; writes curated master_games."""
     _, t, lake = _open(spark, source_dir)
     return lake.write(t.master_games, CURATED, "master_games")
 
 
+LEGACY_PLAYERS_SQL = "WITH " + _STAGED_COMBINE_SQL + f" SELECT {_PROSPECT_COLUMNS_SQL} FROM combine"
+
+
 def publish_legacy_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the two files and publish them as curated player_profiles and team_performance."""
     landing, _, lake = _open(spark, source_dir)
@@ -134,6 +271,21 @@ def resume_lake_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- vocabularies -----------------------------------------------------------------------------
 
+POSITION_GROUPS_SQL = "WITH " + _STAGED_COMBINE_SQL + f""",
+codes AS (
+    SELECT DISTINCT raw_position FROM (
+        SELECT position AS raw_position FROM combine
+        {" ".join(f"UNION ALL SELECT position FROM {feed}" for feed in POSITION_FEEDS)}
+    )
+)
+SELECT raw_position,
+       coalesce({_sql_map(f"upper({_sql_strip('raw_position')})", RESOLVER_GROUPS, f"upper({_sql_strip('raw_position')})")}, '') AS resolver_group,
+       coalesce({_sql_map(f"upper({_sql_strip('raw_position')})", ATHLETIC_GROUPS, "NULL")}, 'UNK') AS athletic_group,
+       coalesce({_sql_map(f"upper({_sql_strip('raw_position')})", DURABILITY_GROUPS, "NULL")}, 'UNK') AS durability_group
+FROM codes
+"""
+
+
 def assign_position_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three position-group codes of every raw position code found in any feed."""
     landing, t, _ = _open(spark, source_dir)
@@ -150,6 +302,16 @@ def assign_position_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+NAME_KEYS_SQL = f"""
+SELECT name,
+       trim(regexp_replace(regexp_replace(regexp_replace(lower(name),
+            '\\b({"|".join(NAME_SUFFIXES)})\\b\\.?', '', 'g'), '[^a-z\\s]', ' ', 'g'), '\\s+', ' ', 'g')) AS name_key
+FROM (SELECT DISTINCT name FROM (
+    {" UNION ALL ".join(f"SELECT {col} AS name FROM {feed}" for feed, col in NAME_COLUMNS)}
+) WHERE name IS NOT NULL)
+"""
+
+
 def name_match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised match key of every distinct player name in every feed."""
     landing, _, _ = _open(spark, source_dir)
@@ -161,6 +323,14 @@ def name_match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return names.select("name", name_key("name").alias("name_key"))
 
 
+TEAM_CODES_SQL = f"""
+SELECT raw_code, {_sql_team("raw_code")} AS canonical
+FROM (SELECT DISTINCT raw_code FROM (
+    {" UNION ALL ".join(f"SELECT {col} AS raw_code FROM {feed}" for feed, col in TEAM_COLUMNS)}
+) WHERE raw_code IS NOT NULL)
+"""
+
+
 def canonicalize_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Canonical franchise code of every raw team code seen in any feed."""
     landing, _, _ = _open(spark, source_dir)
@@ -199,11 +369,21 @@ def resolve_combine_prospects(spark: SparkSession, source_dir: str) -> DataFrame
     return _resolved(spark, source_dir, "combine", "combine", "prospects")
 
 
+WEEKLY_DIRECT_IDS_SQL = """
+SELECT *, CASE WHEN player_id IS NOT NULL THEN 'gsis' END AS id_confidence FROM weekly_stats
+"""
+
+
 def resolve_weekly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirm the direct player id of every weekly stat row; writes staged weekly_stats."""
     return _resolved(spark, source_dir, "weekly_stats", "weekly_stats", "weekly")
 
 
+CONTRACT_DIRECT_IDS_SQL = """
+SELECT *, gsis_id AS player_id, CASE WHEN gsis_id IS NOT NULL THEN 'gsis' END AS id_confidence FROM player_contracts
+"""
+
+
 def resolve_player_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach the direct player id to every contract row; writes staged player_contracts."""
     return _resolved(spark, source_dir, "player_contracts", "player_contracts", "contracts")
@@ -254,6 +434,16 @@ def draft_value_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.write(t.draft_value, CURATED, "draft_value_history")
 
 
+FANTASY_POINTS_ZSCORE_SQL = """
+SELECT player_id, season, week, position, fantasy_points,
+       CASE WHEN position IS NOT NULL AND season IS NOT NULL AND fantasy_points IS NOT NULL
+                 AND count(fantasy_points) OVER w >= 3 AND stddev_pop(fantasy_points) OVER w <> 0
+            THEN (fantasy_points - avg(fantasy_points) OVER w) / stddev_pop(fantasy_points) OVER w END AS fantasy_points_z
+FROM weekly_stats
+WINDOW w AS (PARTITION BY position, season)
+"""
+
+
 def group_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly fantasy points standardised within (position, season)."""
     landing, _, _ = _open(spark, source_dir)
@@ -262,6 +452,16 @@ def group_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
     return z.select("player_id", "season", "week", "position", "fantasy_points", "fantasy_points_z")
 
 
+APY_PERCENTILE_SQL = """
+SELECT gsis_id, team, year_signed, apy,
+       CASE WHEN year_signed IS NOT NULL AND apy IS NOT NULL
+            THEN 100.0 * (rank() OVER ordered + count(apy) OVER ordered) / 2.0 / count(apy) OVER whole END AS apy_percentile
+FROM player_contracts
+WINDOW ordered AS (PARTITION BY year_signed ORDER BY apy ASC NULLS LAST),
+       whole AS (PARTITION BY year_signed)
+"""
+
+
 def group_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percentile of each contract's yearly value among contracts signed the same year."""
     landing, _, _ = _open(spark, source_dir)
@@ -270,6 +470,20 @@ def group_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.select("gsis_id", "team", "year_signed", "apy", "apy_percentile")
 
 
+STACKED_STAT_TYPES_SQL = """
+SELECT 'passing' AS stat_type, player_id, season, week, attempts, passing_yards, passing_epa,
+       NULL::INTEGER AS carries, NULL::DOUBLE AS rushing_yards, NULL::DOUBLE AS rushing_epa,
+       NULL::INTEGER AS targets, NULL::DOUBLE AS receiving_yards, NULL::DOUBLE AS receiving_epa
+FROM weekly_stats WHERE attempts > 0
+UNION ALL
+SELECT 'rushing', player_id, season, week, NULL, NULL, NULL, carries, rushing_yards, rushing_epa, NULL, NULL, NULL
+FROM weekly_stats WHERE carries > 0
+UNION ALL
+SELECT 'receiving', player_id, season, week, NULL, NULL, NULL, NULL, NULL, NULL, targets, receiving_yards, receiving_epa
+FROM weekly_stats WHERE targets > 0
+"""
+
+
 def stack_stat_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passing, rushing and receiving feeds cut from weekly stats, stacked by column name; writes the stacked feed."""
     landing, _, lake = _open(spark, source_dir)
@@ -279,6 +493,13 @@ def stack_stat_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- lookups and leaderboards -----------------------------------------------------------------
 
+PROSPECTS_BY_POSITION_SCHOOL_TEAM_SQL = "WITH " + _STAGED_COMBINE_SQL + f"""
+SELECT {_PROSPECT_COLUMNS_SQL} FROM combine
+WHERE position = 'WR' AND school ILIKE '%north%' AND draft_team ILIKE '%harbor%' AND draft_team IS NOT NULL
+ORDER BY player_name NULLS LAST
+"""
+
+
 def list_players(spark: SparkSession, source_dir: str, position: str | None = "WR", school: str | None = "north",
                  draft_team: str | None = "harbor", drafted_only: bool = True) -> DataFrame:
     """Combine prospects by exact position and school / drafting-team substrings, ordered by name."""
@@ -286,6 +507,13 @@ def list_players(spark: SparkSession, source_dir: str, position: str | None = "W
     return serving.list_players(t.players, position, school, draft_team, drafted_only)
 
 
+MASTER_NAME_SEARCH_SQL = "WITH " + _MASTER_PLAYERS_CTE_SQL + """
+SELECT player_id, player_name, position, team, first_season, last_season, college FROM master
+WHERE player_name ILIKE '%mar%'
+ORDER BY last_season DESC NULLS LAST, player_name, player_id
+"""
+
+
 def search_players(spark: SparkSession, source_dir: str, name: str = "mar") -> DataFrame:
     """Master players whose name contains the text, newest careers first."""
     landing, t, _ = _open(spark, source_dir)
@@ -293,6 +521,11 @@ def search_players(spark: SparkSession, source_dir: str, name: str = "mar") -> D
     return serving.search_players(master, name, t.players)
 
 
+PROSPECT_NAME_SEARCH_SQL = "WITH " + _STAGED_COMBINE_SQL + f"""
+SELECT {_PROSPECT_COLUMNS_SQL} FROM combine WHERE player_name ILIKE '%ka%'
+"""
+
+
 def find_prospects(spark: SparkSession, source_dir: str, name: str = "ka") -> DataFrame:
     """All combine rows whose prospect name contains the text, ignoring case."""
     _, t, _ = _open(spark, source_dir)
@@ -326,6 +559,15 @@ def draft_value_leaderboard(spark: SparkSession, source_dir: str, round: int = 1
     return serving.draft_value_leaderboard(t.draft_value, round, season, k)
 
 
+TEAM_SEASON_RECORDS_SQL = "WITH " + _TEAM_STATS_CTE_SQL + """
+SELECT season, team, wins, losses, ties, win_pct, points_scored, points_allowed, score_differential,
+       point_diff_per_game, offense_total_yards_gained_pass, offense_total_yards_gained_run,
+       defense_total_yards_gained_pass, defense_total_yards_gained_run
+FROM team_stats WHERE team = 'JAX' AND season BETWEEN 2010 AND 2020
+ORDER BY season DESC
+"""
+
+
 def team_season_stats(spark: SparkSession, source_dir: str, abbr: str = "jax", season_from: int | None = 2010,
                       season_to: int | None = 2020) -> DataFrame:
     """One team's season records between two years, newest first."""
@@ -333,12 +575,24 @@ def team_season_stats(spark: SparkSession, source_dir: str, abbr: str = "jax", s
     return serving.team_season_stats(t.team_stats, abbr, season_from, season_to)
 
 
+TEAM_CODES_LISTED_SQL = """
+SELECT DISTINCT team FROM team_statistics WHERE team IS NOT NULL ORDER BY team
+"""
+
+
 def list_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct team codes of the team statistics, ascending."""
     _, t, _ = _open(spark, source_dir)
     return serving.list_teams(t.team_stats)
 
 
+POSITION_FORTY_SUMMARY_SQL = "WITH " + _STAGED_COMBINE_SQL + """
+SELECT position, count(*) AS players, round_even(avg(forty_yard), 2) AS avg_forty
+FROM combine GROUP BY position
+ORDER BY avg_forty ASC NULLS LAST, position
+"""
+
+
 def position_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prospects and mean forty-yard time per combine position, fastest first."""
     _, t, _ = _open(spark, source_dir)
@@ -395,6 +649,11 @@ def profile_dataset(spark: SparkSession, source_dir: str, dataset: str = "roster
     return cleaning.profile_dataset(df)
 
 
+ROSTERS_WITHOUT_IDS_SQL = """
+SELECT * EXCLUDE (pff_id, yahoo_id) FROM rosters WHERE season BETWEEN 2010 AND 2024
+"""
+
+
 def drop_columns(spark: SparkSession, source_dir: str, dataset: str = "rosters",
                  columns: tuple[str, ...] = ("pff_id", "yahoo_id")) -> DataFrame:
     """Remove columns from a staged dataset (unknown names are an error); rewrites it atomically."""
@@ -408,28 +667,61 @@ def _clean_fill(spark, source_dir, dataset, fn, *args):
     return lake.write(out, STAGED, dataset)
 
 
+CAR_AV_MEAN_FILLED_SQL = """
+SELECT * REPLACE (coalesce(car_av, (SELECT avg(car_av) FROM draft_picks WHERE season BETWEEN 1980 AND 2024)) AS car_av)
+FROM draft_picks WHERE season BETWEEN 1980 AND 2024
+"""
+
+
 def fill_nulls_mean(spark: SparkSession, source_dir: str, dataset: str = "draft_picks", column: str = "car_av") -> DataFrame:
     """Fill nulls of a numeric column with its mean; rewrites the staged dataset."""
     return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_mean, column)
 
 
+GUARANTEED_MEDIAN_FILLED_SQL = """
+SELECT * REPLACE (coalesce(guaranteed, (SELECT quantile_cont(guaranteed, 0.5) FROM player_contracts)) AS guaranteed)
+FROM player_contracts
+"""
+
+
 def fill_nulls_median(spark: SparkSession, source_dir: str, dataset: str = "player_contracts",
                       column: str = "guaranteed") -> DataFrame:
     """Fill nulls of a numeric column with its exact median; rewrites the staged dataset."""
     return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_median, column)
 
 
+COLLEGE_MODE_FILLED_SQL = """
+SELECT * REPLACE (coalesce(college, (
+    SELECT college FROM rosters WHERE season BETWEEN 2010 AND 2024 AND college IS NOT NULL
+    GROUP BY college ORDER BY count(*) DESC, college LIMIT 1)) AS college)
+FROM rosters WHERE season BETWEEN 2010 AND 2024
+"""
+
+
 def fill_nulls_mode(spark: SparkSession, source_dir: str, dataset: str = "rosters", column: str = "college") -> DataFrame:
     """Fill nulls of a column with its most frequent value (smallest on ties); rewrites the staged dataset."""
     return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_mode, column)
 
 
+SNAP_POSITION_FILLED_SQL = """
+SELECT * REPLACE (coalesce(position, 'UNK') AS position) FROM snap_counts WHERE season BETWEEN 2012 AND 2024
+"""
+
+
 def fill_nulls_value(spark: SparkSession, source_dir: str, dataset: str = "snap_counts", column: str = "position",
                      value: str | float = "UNK") -> DataFrame:
     """Fill nulls of a column with a type-checked caller value; rewrites the staged dataset."""
     return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_value, column, value)
 
 
+WEEKLY_RENAMED_SQL = """
+SELECT player_id, player_name, player_display_name AS full_name, position, position_group, recent_team AS team,
+       season, week, season_type, completions, attempts, passing_yards, passing_epa, passing_cpoe, carries,
+       rushing_yards, rushing_epa, receptions, targets, receiving_yards, receiving_epa, target_share, fantasy_points
+FROM weekly_stats WHERE season BETWEEN 2010 AND 2024
+"""
+
+
 def rename_columns(spark: SparkSession, source_dir: str, dataset: str = "weekly_stats",
                    mapping: dict | None = None) -> DataFrame:
     """Rename columns simultaneously, ignoring unknown names; rewrites the staged dataset."""
@@ -438,6 +730,12 @@ def rename_columns(spark: SparkSession, source_dir: str, dataset: str = "weekly_
     return lake.write(cleaning.rename_columns(df, mapping), STAGED, dataset)
 
 
+INJURY_REPORTS_FILTERED_SQL = """
+SELECT * FROM injury_reports
+WHERE season BETWEEN 2010 AND 2024 AND report_status IS NOT NULL AND week <= 18
+"""
+
+
 def filter_rows(spark: SparkSession, source_dir: str, dataset: str = "injury_reports",
                 predicate: str = "report_status IS NOT NULL AND week <= 18") -> DataFrame:
     """Keep the rows satisfying a predicate; rewrites the staged dataset."""
@@ -467,6 +765,11 @@ def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, df.schema)
 
 
+MASTER_AFTER_UPSERT_SQL = "WITH " + _MASTER_PLAYERS_CTE_SQL + """
+SELECT player_id, player_name, team, first_season, last_season FROM master
+"""
+
+
 def upsert_by_key(spark: SparkSession, source_dir: str, through_season: int = 2020) -> DataFrame:
     """Merge the full master into one built from seasons up to `through_season`; rewrites it atomically."""
     landing, _, lake = _open(spark, source_dir)
@@ -506,6 +809,13 @@ def build_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     return graphs.graph_summary(g)
 
 
+PLAYER_VERTICES_SQL = "WITH " + _MASTER_PLAYERS_CTE_SQL + """
+SELECT player_id, player_name, position, team, first_season, last_season,
+       height AS height_in, weight AS weight_lbs, college
+FROM master
+"""
+
+
 def graph_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Player vertices from the master with College vertices and ATTENDED edges; stores all three."""
     _, t, lake = _open(spark, source_dir)
@@ -525,6 +835,14 @@ def graph_prospects(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.write(fb["players"], "graph", "vertex_Player")
 
 
+TEAM_VERTICES_SQL = f"""
+SELECT team_abbr AS abbreviation, team_name AS full_name, team_conf AS conference, team_division AS division,
+       team_abbr NOT IN ({", ".join(repr(c) for c in RELOCATED_CODES)}) AS is_active,
+       team_color AS color, team_color2 AS color2
+FROM franchises
+"""
+
+
 def graph_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team vertices, one per franchise code including historical codes."""
     _, t, lake = _open(spark, source_dir)

@@ -30,7 +30,7 @@ from huddle.plans import graph as graphs
 from huddle.plans import lake_build, traversal
 from huddle.plans.tables import Tables
 from huddle.session import ship_package
-from huddle.sources import feeds, sinks, views
+from huddle.sources import feeds, fs, sinks, views
 from huddle.sources.lake import CURATED, STAGED, Lake, Landing
 
 POSITION_FEEDS = ["rosters", "snap_counts", "weekly_stats", "injury_reports", "draft_picks", "player_contracts"]
@@ -254,9 +254,13 @@ def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole batch into a fresh lake; one row per curated table with its row count."""
-    landing, _, lake = _open(spark, source_dir)
-    return lake_build.build_lake(landing, lake)
+    """The whole batch; one row per curated table with its row count.
+
+    The lake lives below the session's lake root, named by a digest of the inputs, where
+    `lake_inventory` and `scan_lake_views` find it.
+    """
+    _, summary = _built_lake(spark, source_dir, rebuild=True)
+    return summary
 
 
 def resume_lake_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -630,15 +634,13 @@ def query_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL, args
 
 def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dataset of the staged and curated zones after a full build, with rows, columns and size."""
-    landing, _, lake = _open(spark, source_dir)
-    lake_build.build_lake(landing, lake)
+    lake, _ = _built_lake(spark, source_dir)
     return cleaning.lake_inventory(lake)
 
 
 def scan_lake_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register every lake dataset (after a full build) as a view, with the legacy aliases; list them."""
-    landing, _, lake = _open(spark, source_dir)
-    lake_build.build_lake(landing, lake)
+    lake, _ = _built_lake(spark, source_dir)
     return views.register_lake_views(lake)
 
 
@@ -798,14 +800,48 @@ def _graph_tables(t: Tables, landing: Landing) -> graphs.GraphTables:
     )
 
 
-def _stored_graph(spark: SparkSession, source_dir: str) -> tuple[Lake, graphs.GraphTables]:
-    landing, t, lake = _open(spark, source_dir)
-    return lake, graphs.write_graph(lake, _graph_tables(t, landing))
+GRAPH_INPUTS = [
+    "rosters", "franchises", "schedules", "team_statistics", "snap_counts", "injury_reports", "draft_picks",
+    "player_contracts", "player_crosswalk", "combine_exports",
+]
+LAKE_INPUTS = GRAPH_INPUTS + ["weekly_stats"]
+
+
+def _derived_lake(spark: SparkSession, landing: Landing, kind: str, inputs: list[str]) -> Lake:
+    """The lake holding `kind` derived from the current versions of the named landing feeds."""
+    return Lake.for_inputs(spark, kind, fs.fingerprint(spark, [landing.path(n) for n in inputs]))
+
+
+def _stored_graph(spark: SparkSession, source_dir: str, rebuild: bool = False) -> tuple[Lake, graphs.GraphTables]:
+    """The graph of the landing folder's current feeds: read when already built from them, else built and stored.
+
+    Graph queries run over the stored graph, as a graph database serves queries over a graph
+    loaded once; a rewritten feed changes the input digest and so leads to a new build.
+    """
+    landing, t, _ = _open(spark, source_dir)
+    lake = _derived_lake(spark, landing, "graph", GRAPH_INPUTS)
+    if not rebuild and lake.is_complete("graph"):
+        return lake, graphs.read_graph_tables(lake)
+    g = graphs.write_graph(lake, _graph_tables(t, landing))
+    lake.mark_complete("graph")
+    return lake, g
+
+
+def _built_lake(spark: SparkSession, source_dir: str, rebuild: bool = False) -> tuple[Lake, DataFrame | None]:
+    """The lake built from the landing folder's current feeds; built (and its summary returned) when missing."""
+    landing = Landing(spark, source_dir)
+    ship_package(spark)
+    lake = _derived_lake(spark, landing, "lake", LAKE_INPUTS)
+    if not rebuild and lake.is_complete("build"):
+        return lake, None
+    summary = lake_build.build_lake(landing, lake)
+    lake.mark_complete("build")
+    return lake, summary
 
 
 def build_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the whole property graph; one row per vertex label and edge type with its count."""
-    _, g = _stored_graph(spark, source_dir)
+    _, g = _stored_graph(spark, source_dir, rebuild=True)
     return graphs.graph_summary(g)
 
 

@@ -327,6 +327,17 @@ def write_graph(lake: Lake, g: GraphTables, zone: str = "graph") -> GraphTables:
     return stored
 
 
+def read_graph_tables(lake: Lake, zone: str = "graph") -> GraphTables:
+    """The typed vertex and edge tables of a stored graph."""
+    g = GraphTables()
+    for name in lake.datasets(zone):
+        if name.startswith("vertex_"):
+            g.vertices[name[len("vertex_"):]] = lake.read(zone, name)
+        elif name.startswith("edge_"):
+            g.edges[name[len("edge_"):]] = lake.read(zone, name)
+    return g
+
+
 def read_graph(lake: Lake, zone: str = "graph") -> tuple[DataFrame, DataFrame]:
     return lake.read(zone, "vertices"), lake.read(zone, "edges")
 

@@ -74,6 +74,12 @@ class Tables:
         return self.read("player_crosswalk") if self.exists("player_crosswalk") else None
 
     # -- resolution ------------------------------------------------------------------------
+    @staticmethod
+    def kept(df: DataFrame) -> DataFrame:
+        """Keep a resolved feed once computed: features and graph tables read it several times,
+        and recomputing it would rerun the name matching. Lost blocks are recomputed from lineage."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def resolved(self, feed: str, df: DataFrame | None = None) -> DataFrame:
         src = df if df is not None else (self.combine if feed == "combine" else self.read(feed))
         return resolve.resolve_ids(
@@ -82,19 +88,19 @@ class Tables:
 
     @cached_property
     def snaps(self) -> DataFrame:
-        return self.resolved("snap_counts")
+        return self.kept(self.resolved("snap_counts"))
 
     @cached_property
     def injuries(self) -> DataFrame:
-        return self.resolved("injury_reports")
+        return self.kept(self.resolved("injury_reports"))
 
     @cached_property
     def picks(self) -> DataFrame:
-        return self.resolved("draft_picks")
+        return self.kept(self.resolved("draft_picks"))
 
     @cached_property
     def prospects(self) -> DataFrame:
-        return self.resolved("combine")
+        return self.kept(self.resolved("combine"))
 
     @cached_property
     def weekly(self) -> DataFrame:

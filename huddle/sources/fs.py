@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +54,32 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the data files below a folder."""
     p, fs = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the path, size and modification time of every file below the given paths.
+
+    Two equal digests mean the inputs were not rewritten in between, so anything derived from
+    them can be reused. A missing path is part of the digest too.
+    """
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        p, fs = _fs(spark, path)
+        digest.update(path.encode("utf-8"))
+        if not fs.exists(p):
+            digest.update(b"\0missing")
+            continue
+        entries = []
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(b"\0" + entry.encode("utf-8"))
+    return digest.hexdigest()[:24]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting an existing one)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()

@@ -85,6 +85,24 @@ class Lake:
         base = (root or session_lake_root(spark)).rstrip("/")
         return cls(spark, f"{base}/lake-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}")
 
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, kind: str, inputs_digest: str, root: str | None = None) -> "Lake":
+        """The lake of derived tables of one kind built from inputs with the given digest.
+
+        Derived state (a built lake, a graph) is a pure function of its inputs, so a complete one
+        found here can be read instead of rebuilt; see :meth:`is_complete`.
+        """
+        base = (root or session_lake_root(spark)).rstrip("/")
+        return cls(spark, f"{base}/{kind}-{inputs_digest}")
+
+    def mark_complete(self, step: str) -> None:
+        """Record that `step` wrote all of its tables (written last, after every table swap)."""
+        fs.mkdirs(self.spark, self.root)
+        fs.touch(self.spark, f"{self.root}/_complete-{step}")
+
+    def is_complete(self, step: str) -> bool:
+        return fs.exists(self.spark, f"{self.root}/_complete-{step}")
+
     def path(self, zone: str, name: str) -> str:
         return f"{self.root}/{zone}/{name}"
 

@@ -1,0 +1,6 @@
+"""Streaming entry points: none.
+
+Every feed of the lake arrives as a whole batch that replaces the earlier copy, and corrections
+arrive by rerunning a job, so no job keeps state between micro-batches. The batch jobs in
+:mod:`huddle.jobs` are the only way data enters the lake.
+"""

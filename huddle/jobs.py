@@ -125,10 +125,14 @@ _TEAM_STATS_CTE_SQL = """team_stats AS (
     FROM team_statistics)"""
 
 
-def _open(spark: SparkSession, source_dir: str) -> tuple[Landing, Tables, Lake]:
+# Feeds resolved by name; jobs that need several of them resolve them with one shared name pass.
+NAME_RESOLVED_FEEDS = ("snap_counts", "injury_reports", "draft_picks", "combine")
+
+
+def _open(spark: SparkSession, source_dir: str, share_names: tuple[str, ...] = ()) -> tuple[Landing, Tables, Lake]:
     ship_package(spark)
     landing = Landing(spark, source_dir)
-    return landing, Tables(landing.read, landing.exists), Lake.fresh(spark)
+    return landing, Tables(landing.read, landing.exists, share_names=share_names), Lake.fresh(spark)
 
 
 def _staged(spark: SparkSession, source_dir: str, feed: str) -> tuple[Lake, DataFrame]:
@@ -538,7 +542,7 @@ def find_prospects(spark: SparkSession, source_dir: str, name: str = "ka") -> Da
 
 def player_full_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per master player: bio plus athletic, durability, draft-value records and production seasons."""
-    _, t, _ = _open(spark, source_dir)
+    _, t, _ = _open(spark, source_dir, share_names=NAME_RESOLVED_FEEDS)
     return serving.player_full_profile(t.master_players, t.athletic, t.durability, t.draft_value, t.production)
 
 
@@ -605,7 +609,7 @@ def position_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_feature_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players present in the master and all three per-player feature tables, scores side by side."""
-    _, t, _ = _open(spark, source_dir)
+    _, t, _ = _open(spark, source_dir, share_names=("snap_counts", "injury_reports", "combine"))
     return serving.join_feature_tables(t.master_players, t.athletic, t.production, t.durability)
 
 
@@ -818,7 +822,7 @@ def _stored_graph(spark: SparkSession, source_dir: str, rebuild: bool = False) -
     Graph queries run over the stored graph, as a graph database serves queries over a graph
     loaded once; a rewritten feed changes the input digest and so leads to a new build.
     """
-    landing, t, _ = _open(spark, source_dir)
+    landing, t, _ = _open(spark, source_dir, share_names=("snap_counts", "injury_reports", "draft_picks"))
     lake = _derived_lake(spark, landing, "graph", GRAPH_INPUTS)
     if not rebuild and lake.is_complete("graph"):
         return lake, graphs.read_graph_tables(lake)

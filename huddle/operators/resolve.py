@@ -118,24 +118,22 @@ def name_decisions(queries: DataFrame, index: DataFrame, threshold: int = 90) ->
     return exact.unionByName(chosen)
 
 
-def resolve_ids(
+def direct_and_crosswalk(
     df: DataFrame,
-    master: DataFrame,
     crosswalk: DataFrame | None = None,
     *,
     gsis_id_col: str | None = None,
     pfr_id_col: str | None = None,
     name_col: str | None = None,
     position_col: str | None = None,
-    threshold: int = 90,
 ) -> DataFrame:
-    """Add `player_id` and `id_confidence` to every row of `df`; passes whose column is absent are skipped.
+    """`df` with the id passes applied: `__pid` and `__conf` so far, plus the name key `__nk` and
+    position group `__grp` when a name pass follows. Passes whose column is absent are skipped.
 
-    The direct id is read before `player_id` is written, so a feed whose id column is itself
-    `player_id` keeps its ids. An existing `player_id` keeps its position among the columns.
+    The direct id is read before anything named `player_id` is written, so a feed whose id column
+    is itself `player_id` keeps its ids.
     """
     cols = df.columns
-    out_cols = [c for c in cols if c != "id_confidence"]
     work = df
     pid = F.lit(None).cast("string")
     conf = F.lit(None).cast("string")
@@ -151,28 +149,67 @@ def resolve_ids(
         conf = F.when(pid.isNotNull(), conf).when(F.col("__pid2").isNotNull(), F.lit("pfr_id"))
         pid = F.coalesce(pid, F.col("__pid2"))
 
+    extra = {"__pid": pid, "__conf": conf}
     if name_col and name_col in cols:
         pos = F.col(position_col) if position_col and position_col in cols else F.lit(None).cast("string")
-        work = work.withColumn("__nk", name_key(name_col)).withColumn("__grp", resolver_group(pos))
-        queries = work.where(pid.isNull()).select(F.col("__nk").alias("nk"), F.col("__grp").alias("grp"))
-        decisions = name_decisions(queries, master_name_index(master), threshold).select(
-            F.col("nk").alias("__nk"),
-            F.col("grp").alias("__grp"),
-            F.col("player_id").alias("__pid3"),
-            F.col("id_confidence").alias("__conf3"),
+        extra["__nk"] = name_key(name_col)
+        extra["__grp"] = resolver_group(pos)
+    return work.withColumns(extra).select(*[F.col(f"`{c}`") for c in cols], *extra.keys())
+
+
+def pending_names(work: DataFrame) -> DataFrame | None:
+    """Distinct (nk, grp) of the rows the id passes left unresolved; None when there is no name pass."""
+    if "__nk" not in work.columns:
+        return None
+    return work.where(F.col("__pid").isNull()).select(F.col("__nk").alias("nk"), F.col("__grp").alias("grp")).distinct()
+
+
+def attach_names(work: DataFrame, decisions: DataFrame | None) -> DataFrame:
+    """Finish resolution: unresolved rows take the name decision of their (nk, grp); output columns
+    are the input columns (an existing `player_id` keeps its place) plus `player_id` and `id_confidence`."""
+    cols = [c for c in work.columns if not c.startswith("__") and c != "id_confidence"]
+    pid, conf = F.col("__pid"), F.col("__conf")
+    if decisions is not None and "__nk" in work.columns:
+        d = decisions.select(
+            F.col("nk").alias("__nk"), F.col("grp").alias("__grp"),
+            F.col("player_id").alias("__pid3"), F.col("id_confidence").alias("__conf3"),
         )
-        work = lookup_join(work, decisions, ["__nk", "__grp"], "left")
+        work = lookup_join(work, d, ["__nk", "__grp"], "left")
         conf = F.when(pid.isNotNull(), conf).otherwise(F.col("__conf3"))
         pid = F.coalesce(pid, F.col("__pid3"))
-
-    work = work.withColumn("__pid", pid).withColumn("__conf", conf)
-    select = [F.col("__pid").alias("player_id") if c == "player_id" else F.col(c) for c in out_cols]
-    if "player_id" not in out_cols:
-        select.append(F.col("__pid").alias("player_id"))
-    select.append(F.col("__conf").alias("id_confidence"))
+    select = [pid.alias("player_id") if c == "player_id" else F.col(f"`{c}`") for c in cols]
+    if "player_id" not in cols:
+        select.append(pid.alias("player_id"))
+    select.append(conf.alias("id_confidence"))
     return work.select(*select)
 
 
+def resolve_ids(
+    df: DataFrame,
+    master: DataFrame,
+    crosswalk: DataFrame | None = None,
+    *,
+    gsis_id_col: str | None = None,
+    pfr_id_col: str | None = None,
+    name_col: str | None = None,
+    position_col: str | None = None,
+    threshold: int = 90,
+    decisions: DataFrame | None = None,
+) -> DataFrame:
+    """Add `player_id` and `id_confidence` to every row of `df`; passes whose column is absent are skipped.
+
+    `decisions` (nk, grp, player_id, id_confidence) may be given when they were computed once for
+    several feeds (:func:`name_decisions` over the union of their pending names); a decision
+    depends only on the name key and position group, so sharing them changes no result.
+    """
+    work = direct_and_crosswalk(
+        df, crosswalk, gsis_id_col=gsis_id_col, pfr_id_col=pfr_id_col, name_col=name_col, position_col=position_col
+    )
+    if decisions is None and "__nk" in work.columns:
+        decisions = name_decisions(pending_names(work), master_name_index(master), threshold)
+    return attach_names(work, decisions)
+
+
 def resolution_summary(resolved: DataFrame) -> DataFrame:
     """One row: totals, resolved share (half-even to four places, 0 when empty) and counts per confidence."""
     agg = resolved.agg(

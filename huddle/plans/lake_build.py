@@ -105,9 +105,11 @@ def build_from_staged(lake: Lake, threshold: int = 90) -> list[tuple[str, int]]:
     if master is not None:
         resolver = Tables(staged.read, staged.exists, threshold)
         resolver.__dict__["master_players"] = master
+        present = {feed: lake.read(STAGED, name) for name, feed in RESOLVED_TABLES if has(name)}
+        resolved_feeds = resolver.resolve_all(present)
         for name, feed in RESOLVED_TABLES:
-            if has(name):
-                lake.write(resolver.resolved(feed, lake.read(STAGED, name)), STAGED, name)
+            if feed in resolved_feeds:
+                lake.write(resolved_feeds[feed], STAGED, name)
 
     resolved = _staged_tables(lake, threshold)
     if master is not None and has("combine"):

@@ -35,19 +35,10 @@ class Tables:
     player_contracts, player_crosswalk, schedules, franchises, combine_exports, team_statistics.
     """
 
-    def __init__(
-        self,
-        read: Callable[[str], DataFrame],
-        exists: Callable[[str], bool],
-        threshold: int = 90,
-        share_names: tuple[str, ...] = (),
-    ):
-        """`share_names` lists feeds whose name pass shares one similarity join (see :meth:`resolve_all`);
-        jobs that need several resolved feeds pass them, one-feed jobs leave it empty."""
+    def __init__(self, read: Callable[[str], DataFrame], exists: Callable[[str], bool], threshold: int = 90):
         self.read = read
         self.exists = exists
         self.threshold = threshold
-        self.share_names = tuple(share_names)
 
     # -- staging ---------------------------------------------------------------------------
     @cached_property
@@ -92,12 +83,7 @@ class Tables:
     def source(self, feed: str) -> DataFrame:
         return self.combine if feed == "combine" else self.read(feed)
 
-    def has(self, feed: str) -> bool:
-        return self.exists("combine_exports" if feed == "combine" else feed)
-
     def resolved(self, feed: str, df: DataFrame | None = None) -> DataFrame:
-        if df is None and feed in self.share_names:
-            return self.shared_resolution[feed]
         src = df if df is not None else self.source(feed)
         return resolve.resolve_ids(
             src, self.master_players, self.crosswalk, threshold=self.threshold, **RESOLVER_ARGS[feed]
@@ -108,7 +94,8 @@ class Tables:
         all of them are decided together, so the master's name index is built and joined once.
 
         A decision depends on the name key and group alone, so the result equals resolving each feed
-        on its own.
+        on its own. This pays off where the resolved feeds are written right away (the lake build);
+        lazily reused feeds are resolved one by one, each with its own smaller name pass.
         """
         works = {
             feed: resolve.direct_and_crosswalk(df, self.crosswalk, **RESOLVER_ARGS[feed]) for feed, df in sources.items()
@@ -124,10 +111,6 @@ class Tables:
             ).persist(StorageLevel.MEMORY_AND_DISK)
         return {feed: resolve.attach_names(w, decisions) for feed, w in works.items()}
 
-    @cached_property
-    def shared_resolution(self) -> dict[str, DataFrame]:
-        return self.resolve_all({f: self.source(f) for f in self.share_names if self.has(f)})
-
     @cached_property
     def snaps(self) -> DataFrame:
         return self.kept(self.resolved("snap_counts"))

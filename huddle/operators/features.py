@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.text import athletic_group, durability_group
-from huddle.functions.vocab import INJURY_STATUSES, REGULAR_SEASON, SEASON_GAMES
+from huddle.functions.vocab import (
+    ATHLETIC_GROUPS,
+    DURABILITY_GROUPS,
+    INJURY_STATUSES,
+    REGULAR_SEASON,
+    SEASON_GAMES,
+)
 from huddle.operators.peers import finite, group_percentile, group_zscores, ratio_to_group_mean
 
+# Position groups come from fixed maps with the default UNK, so their count bounds the peer-statistic tables.
+ATHLETIC_GROUP_COUNT = len(set(ATHLETIC_GROUPS.values()) | {"UNK"})
+DURABILITY_GROUP_COUNT = len(set(DURABILITY_GROUPS.values()) | {"UNK"})
+
 ATHLETIC_COLUMNS = [
     "player_id", "player_name", "position", "position_group", "school", "height_in", "weight_lbs",
     "forty_yard", "vertical_in", "broad_jump_in", "three_cone", "shuttle", "bench_reps", "draft_year",
@@ -41,13 +51,16 @@ def athletic_profiles(prospects: DataFrame) -> DataFrame:
         {"__z_cone": "three_cone", "__z_shuttle": "shuttle", "__z_vert": "vertical_in",
          "__z_broad": "broad_jump_in", "__z_bench": "bench_reps"},
         ["position_group"],
+        max_groups=ATHLETIC_GROUP_COUNT,
     )
     z = (
         z.withColumn("agility_score", (-F.col("__z_cone") - F.col("__z_shuttle")) / 2)
         .withColumn("burst_score", (F.col("__z_vert") + F.col("__z_broad")) / 2)
         .withColumn("strength_score", F.col("__z_bench"))
     )
-    sized = ratio_to_group_mean(z, finite("height_in") * finite("weight_lbs"), ["position_group"], "size_score")
+    sized = ratio_to_group_mean(
+        z, finite("height_in") * finite("weight_lbs"), ["position_group"], "size_score", max_groups=ATHLETIC_GROUP_COUNT
+    )
     return sized.select(*ATHLETIC_COLUMNS)
 
 
@@ -173,7 +186,10 @@ def durability_profiles(rosters: DataFrame, injuries: DataFrame, snaps: DataFram
         F.when(rate > 1, F.lit(1.0)).otherwise(rate).alias("games_played_rate"),
         durability_group("position").alias("position_group"),
     )
-    z = group_zscores(prof, {"__z_freq": "injury_frequency", "__z_rate": "games_played_rate"}, ["position_group"])
+    z = group_zscores(
+        prof, {"__z_freq": "injury_frequency", "__z_rate": "games_played_rate"}, ["position_group"],
+        max_groups=DURABILITY_GROUP_COUNT,
+    )
     return z.withColumn("durability_score", (F.col("__z_rate") - F.col("__z_freq")) / 2).select(*DURABILITY_COLUMNS)
 
 

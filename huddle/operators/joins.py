@@ -30,10 +30,17 @@ def lookup_join(
     how: str = "left",
     max_rows: int = BROADCAST_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """`big.join(small, on, how)` for a lookup side of unknown size; output columns as a plain join."""
+    """`big.join(small, on, how)` for a lookup side of unknown size; output columns as a plain join.
+
+    `known_rows` is an upper bound on the lookup side that holds by construction (for example,
+    one row per code of a fixed vocabulary); within the broadcast limit it replaces the count.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
+    if known_rows is not None and known_rows <= max_rows:
+        return big.join(F.broadcast(small), on, how)
     small, n = counted(small)
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)

@@ -31,12 +31,14 @@ def group_zscores(
     values: dict[str, str],
     groups: list[str],
     min_count: int = 3,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Add one z-score column per entry of `values` (output name -> input column).
 
     z = (x - group mean) / population standard deviation of the group's non-null x. Null when x is
     null, a group key is null, the group has fewer than `min_count` non-null values, or the
-    deviation is 0.
+    deviation is 0. `max_groups` bounds the number of groups where the key domain is closed (a
+    fixed vocabulary); the statistics are then broadcast without counting them first.
     """
     tag = "__zs"
     aggs = []
@@ -48,7 +50,7 @@ def group_zscores(
             F.stddev_pop(x).alias(f"{tag}s{i}"),
         ]
     stats = df.where(_all_not_null(groups)).groupBy(*groups).agg(*aggs)
-    joined = lookup_join(df, stats, groups, "left")
+    joined = lookup_join(df, stats, groups, "left", known_rows=max_groups)
     outs = []
     for i, (out, src) in enumerate(values.items()):
         n, m, s = F.col(f"{tag}n{i}"), F.col(f"{tag}m{i}"), F.col(f"{tag}s{i}")
@@ -57,12 +59,14 @@ def group_zscores(
     return joined.select(*[F.col(c) for c in df.columns], *outs)
 
 
-def ratio_to_group_mean(df: DataFrame, value: Column, groups: list[str], out: str) -> DataFrame:
+def ratio_to_group_mean(
+    df: DataFrame, value: Column, groups: list[str], out: str, max_groups: int | None = None
+) -> DataFrame:
     """value / (group mean of the non-null values) where that mean is positive, else null."""
     tag = "__ratio_v"
     with_v = df.withColumn(tag, finite(value))
     stats = with_v.where(_all_not_null(groups)).groupBy(*groups).agg(F.avg(tag).alias("__ratio_m"))
-    joined = lookup_join(with_v, stats, groups, "left")
+    joined = lookup_join(with_v, stats, groups, "left", known_rows=max_groups)
     m = F.col("__ratio_m")
     return joined.select(
         *[F.col(c) for c in df.columns],

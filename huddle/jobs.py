@@ -644,6 +644,35 @@ def scan_lake_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.register_lake_views(lake)
 
 
+# Columns of the roster feed with their Spark type names.
+_ROSTER_TYPES = [
+    ("gsis_id", "string"), ("season", "integer"), ("full_name", "string"), ("position", "string"),
+    ("team", "string"), ("college", "string"), ("draft_club", "string"), ("draft_number", "integer"),
+    ("entry_year", "integer"), ("rookie_year", "integer"), ("birth_date", "date"), ("height", "double"),
+    ("weight", "double"), ("espn_id", "string"), ("sportradar_id", "string"), ("yahoo_id", "string"),
+    ("rotowire_id", "string"), ("pff_id", "string"), ("pfr_id", "string"), ("fantasy_data_id", "string"),
+    ("sleeper_id", "string"),
+]
+
+ROSTER_PROFILE_SQL = f"""
+WITH staged AS (SELECT * FROM rosters WHERE season BETWEEN 2010 AND 2024),
+counts AS (
+    SELECT count(*) AS total_rows, {", ".join(f"count(*) - count({c}) AS {c}" for c, _ in _ROSTER_TYPES)}
+    FROM staged
+),
+per_column AS (
+    UNPIVOT counts ON {", ".join(c for c, _ in _ROSTER_TYPES)} INTO NAME column_name VALUE null_count
+)
+SELECT column_name, data_type, CAST(null_count AS BIGINT) AS null_count,
+       CASE WHEN total_rows > 0 THEN round_even(CAST(null_count AS DOUBLE) * 100.0 / total_rows, 1) ELSE 0.0 END
+           AS null_pct,
+       total_rows
+FROM per_column
+JOIN (VALUES {", ".join(f"('{c}', '{t}')" for c, t in _ROSTER_TYPES)}) AS types(column_name, data_type)
+USING (column_name)
+"""
+
+
 def profile_dataset(spark: SparkSession, source_dir: str, dataset: str = "rosters") -> DataFrame:
     """Per column type, null count and null percentage of a staged dataset."""
     lake, _ = _staged(spark, source_dir, dataset)

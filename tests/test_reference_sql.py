@@ -41,6 +41,7 @@ CASES = [
     ("team_season_stats", jobs.team_season_stats, jobs.TEAM_SEASON_RECORDS_SQL),
     ("list_teams", jobs.list_teams, jobs.TEAM_CODES_LISTED_SQL),
     ("position_summary", jobs.position_summary, jobs.POSITION_FORTY_SUMMARY_SQL),
+    ("profile_dataset", jobs.profile_dataset, jobs.ROSTER_PROFILE_SQL),
     ("drop_columns", jobs.drop_columns, jobs.ROSTERS_WITHOUT_IDS_SQL),
     ("fill_nulls_mean", jobs.fill_nulls_mean, jobs.CAR_AV_MEAN_FILLED_SQL),
     ("fill_nulls_median", jobs.fill_nulls_median, jobs.GUARANTEED_MEDIAN_FILLED_SQL),

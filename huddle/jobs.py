@@ -26,6 +26,7 @@ from huddle.functions.vocab import (
     TEAM_ALIASES,
 )
 from huddle.operators import cleaning, features, masters, peers, resolve, serving, upsert
+from huddle.operators.joins import lookup_join
 from huddle.plans import graph as graphs
 from huddle.plans import lake_build, traversal
 from huddle.plans.tables import Tables
@@ -978,9 +979,18 @@ def filter_known_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine resolved snap rows whose player or game is unknown, with the reason; writes them."""
     _, t, lake = _open(spark, source_dir)
     snaps = t.snaps
-    bad_player = snaps.join(t.master_players.select("player_id"), "player_id", "left_anti")
-    known_player = snaps.join(t.master_players.select("player_id"), "player_id", "left_semi")
-    bad_game = known_player.join(t.master_games.select("game_id").distinct(), "game_id", "left_anti")
+    ids = t.master_players.select("player_id")
+    game_ids = t.master_games.select("game_id").distinct()
+    # Rows with a null key never match, so they are set apart before any join: the unresolved rows,
+    # a large share of the feed, never meet in one shuffle partition.
+    with_id = snaps.where(F.col("player_id").isNotNull())
+    bad_player = snaps.where(F.col("player_id").isNull()).unionByName(
+        lookup_join(with_id, ids, ["player_id"], "left_anti")
+    )
+    known_player = lookup_join(with_id, ids, ["player_id"], "left_semi")
+    bad_game = known_player.where(F.col("game_id").isNull()).unionByName(
+        lookup_join(known_player.where(F.col("game_id").isNotNull()), game_ids, ["game_id"], "left_anti")
+    )
     out = bad_player.withColumn("reason", F.lit("player")).unionByName(bad_game.withColumn("reason", F.lit("game")))
     stored = lake.write(out, STAGED, "snap_counts_quarantine")
     return stored.select("game_id", "pfr_player_id", "player", "player_id", "week", "reason")

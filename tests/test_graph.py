@@ -1,7 +1,11 @@
+import os
 from collections import deque
 
+from huddle import jobs
 from huddle.plans import graph as graphs
 from huddle.plans import traversal
+from huddle.plans.tables import Tables
+from huddle.sources.lake import Landing
 
 
 def _toy(spark):
@@ -82,3 +86,19 @@ def test_roster_and_career(spark):
     assert [(t.team, t.year) for t in career["B"].teams] == [(None, None)]
     outcomes = traversal.college_draft_outcomes(g, "North Ridge").collect()
     assert sorted(r.player_id for r in outcomes) == ["A", "B"]
+
+
+def test_quarantine_and_known_snaps_make_up_the_feed(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    quarantined = jobs.filter_known_entities(spark, folder)
+    landing = Landing(spark, folder)
+    t = Tables(landing.read, landing.exists)
+    snaps = t.snaps
+    ids = t.master_players.select("player_id")
+    games = t.master_games.select("game_id").distinct()
+    known = snaps.join(ids, "player_id", "left_semi").join(games, "game_id", "left_semi")
+    assert quarantined.count() + known.count() == snaps.count()
+    unknown_player = snaps.where("player_id IS NULL").count() + snaps.join(ids, "player_id", "left_anti").where(
+        "player_id IS NOT NULL"
+    ).count()
+    assert quarantined.where("reason = 'player'").count() == unknown_player

@@ -10,8 +10,12 @@ length of b, the substrings that could equal each segment. An equi-join on (text
 segment number) yields every qualifying pair, and only candidates are scored. Lengths are pruned
 first: a score of t needs 200 * min(len) >= t * (len(a) + len(b)).
 
-When k + 1 exceeds len(b) (thresholds below about 67) segments would be empty and every pair of
-compatible lengths is a candidate; those lengths go through a plain length join instead.
+When k + 1 exceeds len(b) (thresholds below about 67) segments would be empty, so those lengths
+use a prefix filter instead: a qualifying pair shares at least m = ceil(t * (len(a) + len(b)) / 200)
+characters counted with multiplicity (the LCS is a common sub-multiset), so with every string's
+character tokens ('c#i' for the i-th occurrence of c) ordered by global rarity, the first
+len - m + 1 tokens of the two strings intersect. Each side uses the least m its length allows, so
+the candidates are a superset of the matches, and rare tokens keep them few.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.lcs import lcs_length_udf
+from huddle.operators.joins import lookup_join
 
 
 def _check(threshold: int) -> int:
@@ -55,6 +60,42 @@ def _segment(length: Column, k: Column, j: Column) -> tuple[Column, Column]:
     return start, size
 
 
+def _occurrence_tokens(c: Column) -> Column:
+    """The characters of a string as tokens 'c#i', i counting earlier occurrences of c (from 1)."""
+    chars = F.split(c, "")
+    return F.transform(
+        chars,
+        lambda ch, i: F.concat(ch, F.lit("#"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == ch)).cast("string")),
+    )
+
+
+def _min_common(length: Column, t: int) -> Column:
+    """Least number of shared characters a qualifying partner of any allowed length implies."""
+    lo, _ = length_band(length, t)
+    return F.ceil((length + lo) * F.lit(t) / F.lit(200)).cast("int")
+
+
+def _prefix_candidates(a_side: DataFrame, b_side: DataFrame, t: int) -> DataFrame:
+    """(a, b) pairs whose rarest-first token prefixes intersect and whose lengths are compatible."""
+    a_tok = a_side.select(F.col("a").alias("s"), F.lit("a").alias("side"))
+    b_tok = b_side.select(F.col("b").alias("s"), F.lit("b").alias("side"))
+    both = a_tok.unionByName(b_tok).withColumn("tokens", _occurrence_tokens(F.col("s")))
+    exploded = both.select("s", "side", F.explode("tokens").alias("token"))
+    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    ranked = lookup_join(exploded, freq, ["token"], "inner")
+    prefix_len = F.length("s") - _min_common(F.length("s"), t) + 1
+    prefixes = (
+        ranked.groupBy("s", "side")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("ordered"))
+        .select("s", "side", F.explode(F.slice("ordered", 1, F.greatest(prefix_len, F.lit(1)))).alias("p"))
+        .select("s", "side", F.col("p.token").alias("token"))
+    )
+    left = prefixes.where(F.col("side") == "a").select(F.col("s").alias("a"), "token")
+    right = prefixes.where(F.col("side") == "b").select(F.col("s").alias("b"), "token")
+    lo, hi = length_band(F.length("a"), t)
+    return left.join(right, "token").where(F.length("b").between(lo, hi)).select("a", "b").distinct()
+
+
 def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90) -> DataFrame:
     """All (a, b, lcs, score) with score(a, b) >= threshold.
 
@@ -99,8 +140,8 @@ def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90) -> Da
     substrings = substrings.select("a", "lb", "j", F.substring(F.col("a"), F.col("q") + 1, F.col("L")).alias("seg"))
 
     blocked = substrings.join(segments, ["seg", "lb", "j"]).select("a", "b")
-    banded = banded_probes.select("a", "lb").join(banded_b.select("b", "lb"), "lb").select("a", "b")
-    candidates = blocked.unionByName(banded).distinct()
+    prefixed = _prefix_candidates(banded_probes.select("a").distinct(), banded_b.select("b"), t)
+    candidates = blocked.unionByName(prefixed).distinct()
     # The score runs in Python: spread the candidates over enough tasks to keep every core busy.
     spark = probe.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -66,3 +66,20 @@ def test_score_values(spark):
     assert scores[("jon lee", "john lee")] == 93.33
     assert scores[("mark stome", "mark stone")] == 90.0
     assert ("bonks eli", "banks eli") not in scores
+
+
+def test_low_thresholds_and_odd_strings_equal_brute_force(spark):
+    rng = random.Random(5)
+    odd = ["a", "aa", "aaa", "ab", "ba", "zz top", "o o o", "abcabc", "cba", "x"]
+    left = sorted(set(_names(rng, 60) + odd))
+    right = sorted(set(_names(rng, 60) + odd[::-1]))
+    for t in (66, 50, 34, 10):
+        expected = {
+            (a, b) for a in left for b in right if 200 * dp_lcs(a, b) >= t * (len(a) + len(b))
+        }
+        got = similar_pairs(
+            spark.createDataFrame([(x,) for x in left], "a string"),
+            spark.createDataFrame([(x,) for x in right], "b string"),
+            t,
+        )
+        assert {(r.a, r.b) for r in got.collect()} == expected, t

@@ -43,3 +43,19 @@ def test_resume_after_a_stop_equals_one_build(spark, data_dir, monkeypatch):
     lake_build.resume_lake_build(stopped)
     for name in summary:
         assert _same_rows(whole.read(CURATED, name), stopped.read(CURATED, name)), name
+
+
+def test_a_missing_feed_is_reported_and_the_others_still_stage(spark, data_dir):
+    source = Landing(spark, os.path.join(data_dir, "sf0.001"))
+    landing_root = Lake.fresh(spark).root + "/landing"
+    for feed in ("rosters", "franchises"):
+        source.read(feed).write.parquet(f"{landing_root}/{feed}.parquet")
+    status = {
+        r["feed"]: (r["status"], r["rows_written"])
+        for r in lake_build.stage_feeds(Landing(spark, landing_root), Lake.fresh(spark)).collect()
+    }
+    assert status["franchises"] == ("ok", source.read("franchises").count())
+    assert status["rosters"] == ("ok", source.read("rosters").where("season BETWEEN 2010 AND 2024").count())
+    for feed in ("snap_counts", "weekly_stats", "schedules", "injury_reports", "draft_picks", "player_contracts",
+                 "player_crosswalk"):
+        assert status[feed] == ("failed", 0), feed

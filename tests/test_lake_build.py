@@ -59,3 +59,20 @@ def test_a_missing_feed_is_reported_and_the_others_still_stage(spark, data_dir):
     for feed in ("snap_counts", "weekly_stats", "schedules", "injury_reports", "draft_picks", "player_contracts",
                  "player_crosswalk"):
         assert status[feed] == ("failed", 0), feed
+
+
+def test_team_statistics_with_too_few_columns_fail_and_write_nothing(spark, data_dir):
+    source = Landing(spark, os.path.join(data_dir, "sf0.001"))
+    lake = Lake.fresh(spark)
+    landing_root = lake.root + "/landing"
+    stats = source.read("team_statistics")
+    stats.select(*stats.columns[:55]).write.parquet(f"{landing_root}/team_statistics.parquet")
+    source.read("combine_exports").write.parquet(f"{landing_root}/combine_exports.parquet")
+    with pytest.raises(ValueError):
+        lake_build.stage_files(Landing(spark, landing_root), lake)
+    assert not lake.exists("staged", "team_statistics")
+    # the full feed stages, with the two rates added
+    ok = Lake.fresh(spark)
+    counts = lake_build.stage_files(source, ok)
+    assert counts["team_statistics"] == stats.count()
+    assert {"win_pct", "point_diff_per_game"} <= set(ok.read("staged", "team_statistics").columns)

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from huddle.llm.storage import shared_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise every partition of the state reserves 4 MB of disk, however few keys it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LONGEST_DIGEST = 192
 
 
@@ -42,8 +45,9 @@ def log_arrivals(docs: DataFrame, folder: str, chars: int) -> None:
 
 def fold_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the keyed state up to date with the log and return it: digest, stays (id and locator), group_size."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema(spark.read.parquet(f"{folder}/arrivals").schema).parquet(f"{folder}/arrivals")
         # Null ids sort last, so a row without one stays only if no copy has an id.
@@ -56,7 +60,8 @@ def fold_arrivals(spark: SparkSession, folder: str) -> DataFrame:
         value = [f"value.`{name}`" for name in stored.schema["value"].dataType.names]
         return stored.select("key.digest", F.col(value[0]).alias("stays"), F.col(value[1]).alias("group_size"))
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def differing_hits(docs: DataFrame, groups: DataFrame, chars: int) -> DataFrame:

@@ -628,9 +628,74 @@ def query_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL, args
     t.master_games.createOrReplaceTempView("master_games")
     t.players.createOrReplaceTempView("players")
     t.team_stats.createOrReplaceTempView("team_stats")
+    # The feature tables are lazy plans too: one costs nothing unless the query names it.
+    for name, needs, build in [
+        ("player_athletic_profiles", ["combine_exports", "rosters"], lambda: t.athletic),
+        ("player_production_profiles", ["snap_counts", "weekly_stats", "rosters"], lambda: t.production),
+        ("player_durability_profiles", ["rosters", "injury_reports", "snap_counts"], lambda: t.durability),
+        ("draft_value_history", ["draft_picks", "rosters"], lambda: t.draft_value),
+    ]:
+        if name in sql and all(landing.exists(feed) for feed in needs):
+            build().createOrReplaceTempView(name)
     return views.query_sql(spark, sql, list(args) if isinstance(args, tuple) else args)
 
 
+# ---- one player's records ---------------------------------------------------------------------
+
+def _of_player(df: DataFrame, player_id: str | None) -> DataFrame:
+    """The rows of one player; by default of the smallest id in the table."""
+    if player_id is None:
+        player_id = df.agg(F.min("player_id")).first()[0]
+    return df.where(F.col("player_id") == F.lit(player_id))
+
+
+def _first_record(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*columns).orderBy(*[F.col(c).asc_nulls_last() for c in ("draft_year", *columns)]).limit(1)
+
+
+def player_athletic(spark: SparkSession, source_dir: str, player_id: str | None = None) -> DataFrame:
+    """Measurements, draft details and five scores of one player; of several matched prospects, the earliest."""
+    _, t, _ = _open(spark, source_dir)
+    return _first_record(_of_player(t.athletic, player_id), t.athletic.columns)
+
+
+def player_production(spark: SparkSession, source_dir: str, player_id: str | None = None) -> DataFrame:
+    """Season-by-season production of one player, newest season first."""
+    _, t, _ = _open(spark, source_dir)
+    return _of_player(t.production, player_id).orderBy(F.desc("season"), "position")
+
+
+def player_durability(spark: SparkSession, source_dir: str, player_id: str | None = None) -> DataFrame:
+    """Injuries, availability and durability score of one player among the whole position group."""
+    _, t, _ = _open(spark, source_dir)
+    return _of_player(t.durability, player_id)
+
+
+def player_draft_value(spark: SparkSession, source_dir: str, player_id: str | None = None) -> DataFrame:
+    """Pick, career value against the round and honours of one player; of several matched picks, the earliest."""
+    _, t, _ = _open(spark, source_dir)
+    picks = _of_player(t.draft_value, player_id).withColumnRenamed("season", "draft_year")
+    return _first_record(picks, [
+        "player_id", "player_name", "draft_year", "team", "round", "pick", "position", "car_av", "draft_value_score",
+        "draft_value_percentile", "allpro", "probowls", "games", "seasons_started",
+    ])
+
+
+# ---- usage and rosters ------------------------------------------------------------------------
+
+def player_season_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player and regular season: positions, games and the mean share of the team's snaps in each phase."""
+    _, t, lake = _open(spark, source_dir)
+    usage = features.season_usage(t.snaps)
+    return lake.write(usage, CURATED, "positional_usage_profiles")
+
+
+def team_roster_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and season, rostered players by position group and years of experience."""
+    landing, _, lake = _open(spark, source_dir)
+    return lake.write(features.roster_composition(landing.read("rosters")), CURATED, "team_roster_composition")
+
+
 # ---- profiling and cleaning -------------------------------------------------------------------
 
 def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -675,9 +740,10 @@ USING (column_name)
 
 
 def profile_dataset(spark: SparkSession, source_dir: str, dataset: str = "rosters") -> DataFrame:
-    """Per column type, null count and null percentage of a staged dataset."""
+    """Per column type, null count and null percentage of a staged dataset; its first rows go to the lake's reports."""
     lake, _ = _staged(spark, source_dir, dataset)
     _, df = lake.find(dataset)
+    lake.report(cleaning.preview(df), f"{dataset}-preview")
     return cleaning.profile_dataset(df)
 
 
@@ -693,9 +759,11 @@ def drop_columns(spark: SparkSession, source_dir: str, dataset: str = "rosters",
     return lake.write(cleaning.drop_columns(df, list(columns)), STAGED, dataset)
 
 
-def _clean_fill(spark, source_dir, dataset, fn, *args):
+def _clean(spark, source_dir, dataset, fn, *args):
+    """Rewrite a staged dataset and store the step's counts in the lake's reports."""
     lake, df = _staged(spark, source_dir, dataset)
-    out, _report = fn(df, *args)
+    out, report = fn(df, *args)
+    lake.report(report, f"{dataset}-{fn.__name__}")
     return lake.write(out, STAGED, dataset)
 
 
@@ -707,7 +775,7 @@ FROM draft_picks WHERE season BETWEEN 1980 AND 2024
 
 def fill_nulls_mean(spark: SparkSession, source_dir: str, dataset: str = "draft_picks", column: str = "car_av") -> DataFrame:
     """Fill nulls of a numeric column with its mean; rewrites the staged dataset."""
-    return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_mean, column)
+    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_mean, column)
 
 
 GUARANTEED_MEDIAN_FILLED_SQL = """
@@ -719,7 +787,7 @@ FROM player_contracts
 def fill_nulls_median(spark: SparkSession, source_dir: str, dataset: str = "player_contracts",
                       column: str = "guaranteed") -> DataFrame:
     """Fill nulls of a numeric column with its exact median; rewrites the staged dataset."""
-    return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_median, column)
+    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_median, column)
 
 
 COLLEGE_MODE_FILLED_SQL = """
@@ -732,7 +800,7 @@ FROM rosters WHERE season BETWEEN 2010 AND 2024
 
 def fill_nulls_mode(spark: SparkSession, source_dir: str, dataset: str = "rosters", column: str = "college") -> DataFrame:
     """Fill nulls of a column with its most frequent value (smallest on ties); rewrites the staged dataset."""
-    return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_mode, column)
+    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_mode, column)
 
 
 SNAP_POSITION_FILLED_SQL = """
@@ -743,7 +811,7 @@ SELECT * REPLACE (coalesce(position, 'UNK') AS position) FROM snap_counts WHERE
 def fill_nulls_value(spark: SparkSession, source_dir: str, dataset: str = "snap_counts", column: str = "position",
                      value: str | float = "UNK") -> DataFrame:
     """Fill nulls of a column with a type-checked caller value; rewrites the staged dataset."""
-    return _clean_fill(spark, source_dir, dataset, cleaning.fill_nulls_value, column, value)
+    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_value, column, value)
 
 
 WEEKLY_RENAMED_SQL = """
@@ -771,9 +839,7 @@ WHERE season BETWEEN 2010 AND 2024 AND report_status IS NOT NULL AND week <= 18
 def filter_rows(spark: SparkSession, source_dir: str, dataset: str = "injury_reports",
                 predicate: str = "report_status IS NOT NULL AND week <= 18") -> DataFrame:
     """Keep the rows satisfying a predicate; rewrites the staged dataset."""
-    lake, df = _staged(spark, source_dir, dataset)
-    kept, _report = cleaning.filter_rows(df, predicate)
-    return lake.write(kept, STAGED, dataset)
+    return _clean(spark, source_dir, dataset, cleaning.filter_rows, predicate)
 
 
 # ---- sinks --------------------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.functions.text import athletic_group, durability_group
+from huddle.functions.text import athletic_group, canonical_team, durability_group, resolver_group
 from huddle.functions.vocab import (
     ATHLETIC_GROUPS,
     DURABILITY_GROUPS,
@@ -231,3 +231,23 @@ def draft_value_history(picks: DataFrame) -> DataFrame:
         F.when(shown, F.col("__score")).alias("draft_value_score"),
         F.when(shown, F.col("__pct")).alias("draft_value_percentile"),
     )
+
+
+def season_usage(snaps: DataFrame) -> DataFrame:
+    """Snap sums and mean snap shares per resolved player and regular season; zeros count, nulls don't."""
+    phases = ("offense", "defense", "st")
+    played = F.greatest(*[F.coalesce(F.col(f"{p}_snaps"), F.lit(0)) for p in phases]) > 0
+    return snaps.where(F.col("player_id").isNotNull() & (F.col("game_type") == "REG")).groupBy("player_id", "season").agg(
+        F.array_sort(F.collect_set("position")).alias("positions"),
+        F.count_if(played).alias("games"),
+        *[F.sum(f"{p}_snaps").alias(f"{p}_snaps") for p in phases],
+        *[F.avg(f"{p}_pct").alias(f"{p}_share") for p in phases],
+    )
+
+
+def roster_composition(rosters: DataFrame) -> DataFrame:
+    """Distinct players per team, season, position group and years since entry."""
+    return rosters.where("gsis_id IS NOT NULL").groupBy(
+        canonical_team("team").alias("team"), "season", resolver_group("position").alias("position_group"),
+        (F.col("season") - F.col("entry_year")).cast("int").alias("years_experience"),
+    ).agg(F.countDistinct("gsis_id").alias("players"))

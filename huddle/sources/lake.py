@@ -55,6 +55,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_seen: dict[tuple[int, str], str] = {}
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet path as it is now.
+
+    Spark recognises a cached plan by its path alone. If the files changed since this session last read
+    them, everything cached from them is dropped first, so no later query sees the old rows.
+    """
+    key, now = (id(spark.sparkContext), path), fs.fingerprint(spark, [path])
+    if _seen.get(key, now) != now:
+        spark.catalog.refreshByPath(path)
+    _seen[key] = now
+    return spark.read.parquet(path)
+
+
 class Landing:
     """Raw feeds as landed: one `<name>.parquet` per feed in one folder."""
 
@@ -69,7 +85,7 @@ class Landing:
         return fs.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_current(self.spark, self.path(name))
 
 
 class Lake:
@@ -114,7 +130,13 @@ class Lake:
         return fs.list_dirs(self.spark, f"{self.root}/{zone}")
 
     def read(self, zone: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(zone, name))
+        return read_current(self.spark, self.path(zone, name))
+
+    def report(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a small table about a step beside the zones, under `reports`, and return it as stored."""
+        path = f"{self.root}/reports/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def find(self, name: str) -> tuple[str, DataFrame]:
         """Look a dataset up in staged first, then curated."""

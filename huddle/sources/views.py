@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,22 @@ def register_lake_views(lake: Lake) -> DataFrame:
     return spark.createDataFrame(rows, "view_name string, zone string, rows bigint").orderBy("view_name")
 
 
+# In a parsed plan: functions that call any Java method, and relations read straight from a file path.
+_OUTSIDE_VIEWS = re.compile(
+    r"'(?:java_method|reflect|try_reflect)\(|UnresolvedRelation \[(?:parquet|orc|csv|json|text|xml|avro|binaryfile), ", re.I
+)
+
+
 def is_read_only(spark: SparkSession, sql: str) -> bool:
     """True when Spark's own parser reads `sql` as one query (SELECT / WITH ... SELECT / VALUES).
 
     Commands (INSERT, DROP, SET, CACHE, ...) and several statements do not parse as a query.
     """
     try:
-        spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
-        return True
+        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql).toString()
     except Exception:
         return False
+    return not _OUTSIDE_VIEWS.search(plan)
 
 
 def query_sql(spark: SparkSession, sql: str, args: list | dict | None = None) -> DataFrame:

@@ -22,6 +22,9 @@ def test_queries_are_admitted(spark, sql):
     "CACHE TABLE t",
     "SELECT 1; DROP TABLE t",
     "CREATE TEMPORARY VIEW v AS SELECT 1",
+    "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
+    "SELECT * FROM (SELECT reflect('java.util.UUID', 'randomUUID'))",
+    "SELECT * FROM parquet.`/some/folder`",
 ])
 def test_commands_are_rejected(spark, sql):
     assert not is_read_only(spark, sql)

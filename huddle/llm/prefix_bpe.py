@@ -103,6 +103,12 @@ class PrefixEncoder:
         return b"".join(map(self.token.__getitem__, ids))
 
 
+@lru_cache(1)
+def worker_encoder(ranks_file: str, pattern: str) -> PrefixEncoder:
+    """One encoder per Python worker: the pieces it knows serve all tasks that the worker runs."""
+    return PrefixEncoder(read_ranks(ranks_file), pattern)
+
+
 class EditableText:
     """A text kept with its encoding: appends and edits re-encode only the pieces around them."""
 
@@ -154,7 +160,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
     name = ranks_file.rstrip("/").rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PrefixEncoder(read_ranks(SparkFiles.get(name)), pattern)
+        encoder = worker_encoder(SparkFiles.get(name), pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

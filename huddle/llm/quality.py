@@ -91,11 +91,14 @@ def trained_model(sample: DataFrame) -> bytes:
         for batch in batches:
             texts += batch.column(0).to_pylist()
             labels += batch.column(1).to_pylist()
+        if not texts:
+            return
         order = sorted(range(len(texts)), key=texts.__getitem__)  # the same whatever order rows arrive in
-        scores = train([texts[i] for i in order], [labels[i] for i in order]) if texts else np.zeros(1 << BUCKET_BITS)
+        scores = train([texts[i] for i in order], [labels[i] for i in order])
         yield pa.RecordBatch.from_pydict({"model": [scores.astype("<f4").tobytes()]})
 
-    return bytes(sample.select("text", "label").repartition(1).mapInArrow(run, "model binary").first()["model"])
+    row = sample.select("text", "label").repartition(1).mapInArrow(run, "model binary").first()
+    return bytes(row["model"]) if row else bytes(4 << BUCKET_BITS)  # no task runs for an empty sample
 
 
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:

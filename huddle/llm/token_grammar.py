@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +132,17 @@ class ShardReader:
         return self.expand(self.symbols[a:b])[skip : skip + stop - start]
 
 
+@lru_cache(1)
+def worker_tokenizer(path: str):
+    """The tokenizer of a Python worker and the ids of pieces it has met, as bytes; both serve all its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return tokenizer, {}
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, shard_tokens: int = 1_000_000) -> None:
     """Encode every whole text and write the ids to `path`, documents in ascending doc_id order.
 
@@ -141,14 +153,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     name = tokenizer_file.rstrip("/").rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        tokenizer, known = worker_tokenizer(SparkFiles.get(name))
         base, split = max(tokenizer.get_vocab_size(), end_id + 1), splitter().findall
         end, part, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
-        known: dict[str, bytes] = {}  # pieces are encoded one by one anyway; prose repeats them
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         size = 0

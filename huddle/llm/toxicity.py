@@ -170,12 +170,15 @@ def trained_model(sample: DataFrame) -> tuple[list[str], np.ndarray]:
         for batch in batches:
             texts += batch.column(0).to_pylist()
             labels += batch.column(1).to_pylist()
+        if not texts:
+            return
         terms = learn_terms(texts, labels)
         automaton, known = TermAutomaton(terms), {}
         counts = np.array([evidence(text, automaton, known) for text in texts]).reshape(-1, 3)
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps((terms, fit_weights(counts, np.array(labels))))]})
 
-    return pickle.loads(bytes(sample.select("text", "label").repartition(1).mapInArrow(run, "model binary").first()["model"]))
+    row = sample.select("text", "label").repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(row["model"])) if row else ([], PRIOR)  # no task runs for an empty sample
 
 
 def score_toxicity(docs: DataFrame, terms: list[str], weights: np.ndarray) -> DataFrame:
@@ -204,7 +207,7 @@ def classify_toxicity(
     """One row per document: doc_id, held_out, score (0 to 1), predicted (1 from `threshold` on) and the term counts.
 
     Terms and weights are learned from up to `sample_rows` labelled documents outside fold `held_out`; only
-    texts are read. Null texts count as empty and have a score too. Repeated rows get equal scores; a null id
+    texts are read. Without any labels there are no terms, and every text scores low. Null texts count as empty and have a score too. Repeated rows get equal scores; a null id
     is never held out.
     """
     terms, weights = trained_model(labelled_sample(docs, labels, target, folds, held_out, sample_rows))

@@ -29,8 +29,8 @@ from huddle.operators import cleaning, features, masters, peers, resolve, servin
 from huddle.operators.joins import lookup_join
 from huddle.plans import graph as graphs
 from huddle.plans import lake_build, traversal
-from huddle.plans.tables import Tables
-from huddle.session import ship_package
+from huddle.plans.tables import RESOLVER_ARGS, Tables
+from huddle.session import code_digest, ship_package
 from huddle.sources import feeds, fs, sinks, views
 from huddle.sources.lake import CURATED, STAGED, Lake, Landing
 
@@ -132,10 +132,13 @@ def _open(spark: SparkSession, source_dir: str) -> tuple[Landing, Tables, Lake]:
     return landing, Tables(landing.read, landing.exists), Lake.fresh(spark)
 
 
-def _staged(spark: SparkSession, source_dir: str, feed: str) -> tuple[Lake, DataFrame]:
-    """A fresh lake holding the staged copy of one feed (season bounds of the standard staging)."""
+STAGED_YEARS = (2010, 2024)
+
+
+def _staged(spark: SparkSession, source_dir: str, feed: str, years: tuple[int, int]) -> tuple[Lake, DataFrame]:
+    """A fresh lake holding the staged copy of one feed, from the first to the last season of `years`."""
     landing, _, lake = _open(spark, source_dir)
-    df = feeds.season_window(landing.read(feed), feed, 2010, 2024)
+    df = feeds.season_window(landing.read(feed), feed, *years)
     return lake, lake.write(df, STAGED, feed)
 
 
@@ -176,6 +179,25 @@ def stage_feeds(spark: SparkSession, source_dir: str, start_year: int = 2010, en
     return lake_build.stage_feeds(landing, lake, start_year, end_year)
 
 
+CHARTING_FEED_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, count(*) AS rows_written, 'ok' AS status FROM {feed} WHERE season BETWEEN {first} AND 2024"
+    for feed, first in [("depth_charts", 2010), ("tracking_stats", 2016), ("advanced_stats", 2018), ("play_charting", 2022)]
+)
+
+
+def stage_charting_feeds(spark: SparkSession, source_dir: str, start_year: int = 2010, end_year: int = 2024) -> DataFrame:
+    """Stage depth charts, tracking, advanced and play-charting feeds within their season bounds; one status row per feed."""
+    landing, _, lake = _open(spark, source_dir)
+    return lake_build.stage_feeds(landing, lake, start_year, end_year, feeds.CHARTING_BOUNDS)
+
+
+def ingest_team_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Stage team-season statistics from a CSV file with a header; one of under 56 columns fails and writes nothing."""
+    ship_package(spark)
+    stats = feeds.stage_team_statistics(feeds.read_team_statistics_csv(spark, csv_path))
+    return Lake.fresh(spark).write(stats, STAGED, "team_statistics")
+
+
 SEASON_PARTITION_REWRITE_SQL = """
 SELECT * FROM snap_counts WHERE season IN (2023, 2024)
 UNION ALL
@@ -186,13 +208,14 @@ SELECT * FROM snap_counts WHERE season NOT IN (2023, 2024) AND week <= 10
 def write_season_partitions(spark: SparkSession, source_dir: str, seasons: tuple[int, ...] = (2023, 2024)) -> DataFrame:
     """Replace only the listed seasons of a season-partitioned snap table; other seasons stay as stored.
 
-    The stored table starts as the snap rows of weeks 1-10; then all rows of the listed seasons are
-    written with a dynamic partition overwrite.
+    The stored table starts as the snap rows of weeks 1-10; then all rows of the listed seasons replace theirs.
     """
     landing, _, lake = _open(spark, source_dir)
     snaps = landing.read("snap_counts")
     lake.write(snaps.where(F.col("week") <= 10), STAGED, "snap_counts_by_season", partition_by=["season"])
-    lake.replace_partitions(snaps.where(F.col("season").isin(*seasons)), STAGED, "snap_counts_by_season", "season")
+    lake.replace_partitions(
+        snaps.where(F.col("season").isin(*seasons)), STAGED, "snap_counts_by_season", "season", list(seasons)
+    )
     stored = lake.read(STAGED, "snap_counts_by_season")
     return stored.select("game_id", F.col("season").cast("int").alias("season"),
                          *[c for c in stored.columns if c not in ("game_id", "season")])
@@ -248,30 +271,34 @@ def publish_legacy_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read(CURATED, "player_profiles")
 
 
-def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_ingestion(spark: SparkSession, source_dir: str, years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Stage files and feeds and publish the legacy tables; one row per table written."""
     landing, _, lake = _open(spark, source_dir)
-    return lake_build.run_ingestion(landing, lake)
+    return lake_build.run_ingestion(landing, lake, *years)
 
 
-def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_lake(spark: SparkSession, source_dir: str, years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """The whole batch; one row per curated table with its row count.
 
     The lake lives below the session's lake root, named by a digest of the inputs, where
     `lake_inventory` and `scan_lake_views` find it.
     """
-    _, summary = _built_lake(spark, source_dir, rebuild=True)
+    _, summary = _built_lake(spark, source_dir, years, rebuild=True)
     return summary
 
 
-def resume_lake_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild masters, resolution, features and legacy tables from a staged zone, without restaging.
+def resume_lake_build(spark: SparkSession, source_dir: str, years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
+    """Rebuild masters, resolution, features and legacy tables of the lake that `build_lake` staged from these inputs.
 
-    The staged zone is prepared by the standard staging; the build then reads staged tables only.
+    Raw feeds are read only if staging itself never finished.
     """
-    landing, _, lake = _open(spark, source_dir)
-    lake_build.stage_landing(spark, source_dir, lake)
-    return lake_build.resume_lake_build(lake)
+    landing, _, _ = _open(spark, source_dir)
+    lake = _lake_of(spark, landing, years)
+    if not lake.is_complete("staging"):
+        lake_build.stage_landing(landing, lake, *years)
+    summary = lake_build.resume_lake_build(lake)
+    lake.mark_complete("build")
+    return summary
 
 
 # ---- vocabularies -----------------------------------------------------------------------------
@@ -394,6 +421,16 @@ def resolve_player_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _resolved(spark, source_dir, "player_contracts", "player_contracts", "contracts")
 
 
+def resolve_depth_charts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attach master player ids to every depth-chart line (own id, then name); writes staged depth_charts."""
+    return _resolved(spark, source_dir, "depth_charts", "depth_charts", "depth_charts")
+
+
+def resolve_advanced_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attach master player ids to every charted player-game (crosswalk, then name alone); writes staged advanced_stats."""
+    return _resolved(spark, source_dir, "advanced_stats", "advanced_stats", "charted")
+
+
 def fuzzy_name_candidates(spark: SparkSession, source_dir: str, threshold: int = 90) -> DataFrame:
     """Every master player whose name scores >= threshold against each distinct snap-feed player name."""
     landing, t, _ = _open(spark, source_dir)
@@ -413,6 +450,14 @@ def resolution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve.resolution_summary(t.snaps)
 
 
+def resolution_report_all_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per confidence level and match rate of every feed that gets player ids; feeds that are missing are left out."""
+    landing, t, _ = _open(spark, source_dir)
+    tables = {feed: "combine_exports" if feed == "combine" else feed for feed in RESOLVER_ARGS}
+    resolved = t.resolve_all({feed: t.source(feed) for feed, table in tables.items() if landing.exists(table)})
+    return resolve.match_rates({tables[feed]: df for feed, df in resolved.items()})
+
+
 # ---- features and scores ----------------------------------------------------------------------
 
 def athletic_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -696,6 +741,53 @@ def team_roster_composition(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.write(features.roster_composition(landing.read("rosters")), CURATED, "team_roster_composition")
 
 
+def positional_flexibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player and regular season: the depth-chart slots held, and the weeks listed and starting."""
+    _, t, lake = _open(spark, source_dir)
+    return lake.write(features.position_slots(t.depth_charts), CURATED, "positional_flexibility")
+
+
+def advanced_production_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player and regular season: play value per snap beside tracking and charted statistics."""
+    landing, t, lake = _open(spark, source_dir)
+    profiles = features.season_efficiency(t.weekly, t.snaps, landing.read("tracking_stats"), t.charted)
+    return lake.write(profiles, CURATED, "advanced_production_profiles")
+
+
+TEAM_PERFORMANCE_SQL = f"""
+WITH played AS (
+    SELECT DISTINCT * FROM schedules WHERE game_type = 'REG' AND home_score IS NOT NULL AND away_score IS NOT NULL
+),
+sides AS (
+    SELECT {_sql_team("home_team")} AS team, season, home_score AS scored, away_score AS conceded FROM played
+    UNION ALL
+    SELECT {_sql_team("away_team")}, season, away_score, home_score FROM played
+),
+records AS (
+    SELECT team, season, count(*) AS games, count(*) FILTER (WHERE scored > conceded) AS wins,
+           count(*) FILTER (WHERE scored < conceded) AS losses, count(*) FILTER (WHERE scored = conceded) AS ties,
+           sum(scored) AS points_for, sum(conceded) AS points_against
+    FROM sides GROUP BY team, season
+),
+yards AS (
+    SELECT {_sql_team("team")} AS team, season,
+           max(offense_total_yards_gained_pass + offense_total_yards_gained_run) AS offense_yards,
+           max(defense_total_yards_gained_pass + defense_total_yards_gained_run) AS defense_yards
+    FROM team_statistics GROUP BY 1, 2
+)
+SELECT team, season, games, wins, losses, ties, points_for, points_against, (wins + 0.5 * ties) / games AS win_pct,
+       (points_for - points_against) / games AS point_diff_per_game, offense_yards, defense_yards
+FROM records FULL JOIN yards USING (team, season)
+"""
+
+
+def team_performance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per franchise and season: record and points from game results, beside yards gained and allowed."""
+    landing, _, lake = _open(spark, source_dir)
+    summary = features.team_performance(landing.read("schedules"), landing.read("team_statistics"))
+    return lake.write(summary, CURATED, "team_performance_summary")
+
+
 # ---- profiling and cleaning -------------------------------------------------------------------
 
 def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -739,9 +831,10 @@ USING (column_name)
 """
 
 
-def profile_dataset(spark: SparkSession, source_dir: str, dataset: str = "rosters") -> DataFrame:
+def profile_dataset(spark: SparkSession, source_dir: str, dataset: str = "rosters",
+                    years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Per column type, null count and null percentage of a staged dataset; its first rows go to the lake's reports."""
-    lake, _ = _staged(spark, source_dir, dataset)
+    lake, _ = _staged(spark, source_dir, dataset, years)
     _, df = lake.find(dataset)
     lake.report(cleaning.preview(df), f"{dataset}-preview")
     return cleaning.profile_dataset(df)
@@ -753,15 +846,16 @@ SELECT * EXCLUDE (pff_id, yahoo_id) FROM rosters WHERE season BETWEEN 2010 AND 2
 
 
 def drop_columns(spark: SparkSession, source_dir: str, dataset: str = "rosters",
-                 columns: tuple[str, ...] = ("pff_id", "yahoo_id")) -> DataFrame:
+                 columns: tuple[str, ...] = ("pff_id", "yahoo_id"),
+                 years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Remove columns from a staged dataset (unknown names are an error); rewrites it atomically."""
-    lake, df = _staged(spark, source_dir, dataset)
+    lake, df = _staged(spark, source_dir, dataset, years)
     return lake.write(cleaning.drop_columns(df, list(columns)), STAGED, dataset)
 
 
-def _clean(spark, source_dir, dataset, fn, *args):
+def _clean(spark, source_dir, dataset, years, fn, *args):
     """Rewrite a staged dataset and store the step's counts in the lake's reports."""
-    lake, df = _staged(spark, source_dir, dataset)
+    lake, df = _staged(spark, source_dir, dataset, years)
     out, report = fn(df, *args)
     lake.report(report, f"{dataset}-{fn.__name__}")
     return lake.write(out, STAGED, dataset)
@@ -773,9 +867,10 @@ FROM draft_picks WHERE season BETWEEN 1980 AND 2024
 """
 
 
-def fill_nulls_mean(spark: SparkSession, source_dir: str, dataset: str = "draft_picks", column: str = "car_av") -> DataFrame:
+def fill_nulls_mean(spark: SparkSession, source_dir: str, dataset: str = "draft_picks", column: str = "car_av",
+                    years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Fill nulls of a numeric column with its mean; rewrites the staged dataset."""
-    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_mean, column)
+    return _clean(spark, source_dir, dataset, years, cleaning.fill_nulls_mean, column)
 
 
 GUARANTEED_MEDIAN_FILLED_SQL = """
@@ -785,9 +880,10 @@ FROM player_contracts
 
 
 def fill_nulls_median(spark: SparkSession, source_dir: str, dataset: str = "player_contracts",
-                      column: str = "guaranteed") -> DataFrame:
+                      column: str = "guaranteed",
+                      years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Fill nulls of a numeric column with its exact median; rewrites the staged dataset."""
-    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_median, column)
+    return _clean(spark, source_dir, dataset, years, cleaning.fill_nulls_median, column)
 
 
 COLLEGE_MODE_FILLED_SQL = """
@@ -798,9 +894,10 @@ FROM rosters WHERE season BETWEEN 2010 AND 2024
 """
 
 
-def fill_nulls_mode(spark: SparkSession, source_dir: str, dataset: str = "rosters", column: str = "college") -> DataFrame:
+def fill_nulls_mode(spark: SparkSession, source_dir: str, dataset: str = "rosters", column: str = "college",
+                    years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Fill nulls of a column with its most frequent value (smallest on ties); rewrites the staged dataset."""
-    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_mode, column)
+    return _clean(spark, source_dir, dataset, years, cleaning.fill_nulls_mode, column)
 
 
 SNAP_POSITION_FILLED_SQL = """
@@ -809,9 +906,10 @@ SELECT * REPLACE (coalesce(position, 'UNK') AS position) FROM snap_counts WHERE
 
 
 def fill_nulls_value(spark: SparkSession, source_dir: str, dataset: str = "snap_counts", column: str = "position",
-                     value: str | float = "UNK") -> DataFrame:
+                     value: str | float = "UNK",
+                     years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Fill nulls of a column with a type-checked caller value; rewrites the staged dataset."""
-    return _clean(spark, source_dir, dataset, cleaning.fill_nulls_value, column, value)
+    return _clean(spark, source_dir, dataset, years, cleaning.fill_nulls_value, column, value)
 
 
 WEEKLY_RENAMED_SQL = """
@@ -823,10 +921,11 @@ FROM weekly_stats WHERE season BETWEEN 2010 AND 2024
 
 
 def rename_columns(spark: SparkSession, source_dir: str, dataset: str = "weekly_stats",
-                   mapping: dict | None = None) -> DataFrame:
+                   mapping: dict | None = None,
+                   years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Rename columns simultaneously, ignoring unknown names; rewrites the staged dataset."""
     mapping = mapping or {"player_display_name": "full_name", "recent_team": "team", "no_such": "x"}
-    lake, df = _staged(spark, source_dir, dataset)
+    lake, df = _staged(spark, source_dir, dataset, years)
     return lake.write(cleaning.rename_columns(df, mapping), STAGED, dataset)
 
 
@@ -837,9 +936,10 @@ WHERE season BETWEEN 2010 AND 2024 AND report_status IS NOT NULL AND week <= 18
 
 
 def filter_rows(spark: SparkSession, source_dir: str, dataset: str = "injury_reports",
-                predicate: str = "report_status IS NOT NULL AND week <= 18") -> DataFrame:
+                predicate: str = "report_status IS NOT NULL AND week <= 18",
+                years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Keep the rows satisfying a predicate; rewrites the staged dataset."""
-    return _clean(spark, source_dir, dataset, cleaning.filter_rows, predicate)
+    return _clean(spark, source_dir, dataset, years, cleaning.filter_rows, predicate)
 
 
 # ---- sinks --------------------------------------------------------------------------------------
@@ -892,7 +992,7 @@ def _graph_tables(t: Tables, landing: Landing) -> graphs.GraphTables:
         t.injuries if landing.exists("injury_reports") and has_master else None,
         t.draft_value if landing.exists("draft_picks") and has_master else None,
         t.contracts if landing.exists("player_contracts") and has_master else None,
-        athletic=None if has_master else t.prospects,
+        prospects=None if has_master else t.combine,
     )
 
 
@@ -904,8 +1004,9 @@ LAKE_INPUTS = GRAPH_INPUTS + ["weekly_stats"]
 
 
 def _derived_lake(spark: SparkSession, landing: Landing, kind: str, inputs: list[str]) -> Lake:
-    """The lake holding `kind` derived from the current versions of the named landing feeds."""
-    return Lake.for_inputs(spark, kind, fs.fingerprint(spark, [landing.path(n) for n in inputs]))
+    """The lake holding `kind` derived, by this version of the code, from the current versions of the named feeds."""
+    inputs_digest = fs.fingerprint(spark, [landing.path(n) for n in inputs])
+    return Lake.for_inputs(spark, f"{kind}-{code_digest()}", inputs_digest)
 
 
 def _stored_graph(spark: SparkSession, source_dir: str, rebuild: bool = False) -> tuple[Lake, graphs.GraphTables]:
@@ -923,14 +1024,20 @@ def _stored_graph(spark: SparkSession, source_dir: str, rebuild: bool = False) -
     return lake, g
 
 
-def _built_lake(spark: SparkSession, source_dir: str, rebuild: bool = False) -> tuple[Lake, DataFrame | None]:
+def _lake_of(spark: SparkSession, landing: Landing, years: tuple[int, int]) -> Lake:
+    return _derived_lake(spark, landing, f"lake-{years[0]}-{years[1]}", LAKE_INPUTS)
+
+
+def _built_lake(
+    spark: SparkSession, source_dir: str, years: tuple[int, int] = STAGED_YEARS, rebuild: bool = False
+) -> tuple[Lake, DataFrame | None]:
     """The lake built from the landing folder's current feeds; built (and its summary returned) when missing."""
     landing = Landing(spark, source_dir)
     ship_package(spark)
-    lake = _derived_lake(spark, landing, "lake", LAKE_INPUTS)
+    lake = _lake_of(spark, landing, years)
     if not rebuild and lake.is_complete("build"):
         return lake, None
-    summary = lake_build.build_lake(landing, lake)
+    summary = lake_build.build_lake(landing, lake, *years)
     lake.mark_complete("build")
     return lake, summary
 
@@ -960,7 +1067,7 @@ def graph_players(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_prospects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fallback Player vertices from combine prospects with ATTENDED, COMPETED_IN and DRAFTED_BY edges."""
     _, t, lake = _open(spark, source_dir)
-    fb = graphs.prospect_vertices(t.prospects)
+    fb = graphs.prospect_vertices(t.combine)
     lake.write(fb["attended"], "graph", "edge_ATTENDED")
     lake.write(fb["competed"], "graph", "edge_COMPETED_IN")
     lake.write(fb["drafted"], "graph", "edge_DRAFTED_BY")

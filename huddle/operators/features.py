@@ -7,6 +7,8 @@ and no Python runs in these plans.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -245,6 +247,86 @@ def season_usage(snaps: DataFrame) -> DataFrame:
     )
 
 
+def season_efficiency(weekly: DataFrame, snaps: DataFrame, tracking: DataFrame, charted: DataFrame) -> DataFrame:
+    """Play value, tracking and charted statistics per player and regular season.
+
+    The four feeds are stacked and aggregated once, so they meet in one shuffle. Sums and means skip nulls
+    and are null where no value exists; a player-season with snaps only has no row.
+    """
+
+    def rows(df: DataFrame, kind: str, player: str, *values, profiled: bool = True) -> DataFrame:
+        return df.where((F.col(kind) == REGULAR_SEASON) & F.col(player).isNotNull()).select(
+            F.col(player).cast("string").alias("player_id"), F.col("season").cast("int").alias("season"),
+            F.lit(profiled).alias("profiled"), *values,
+        )
+
+    epa = [F.coalesce(F.col(f"{play}_epa"), F.lit(0.0)) for play in ("passing", "rushing", "receiving")]
+    means = ["cpoe", "avg_separation", "rush_yards_over_expected", "yprr"]
+    parts = [
+        rows(weekly, "season_type", "player_id", (epa[0] + epa[1] + epa[2]).alias("epa")),
+        rows(snaps, "game_type", "player_id", "offense_snaps", profiled=False),
+        rows(tracking, "season_type", "player_gsis_id", *means[:3]),
+        rows(charted, "game_type", "player_id", "yprr", "broken_tackles", "times_pressured"),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    seasons = stacked.groupBy("player_id", "season").agg(
+        F.bool_or("profiled").alias("profiled"), F.sum("epa").alias("total_epa"), F.sum("offense_snaps").alias("offense_snaps"),
+        *[F.avg(c).alias(c) for c in means], *[F.sum(c).alias(c) for c in ("broken_tackles", "times_pressured")],
+    )
+    return seasons.where("profiled").select(
+        "player_id", "season", "total_epa", "offense_snaps",
+        F.try_divide("total_epa", F.col("offense_snaps").cast("double")).alias("epa_per_snap"),
+        *means, "broken_tackles", "times_pressured",
+    )
+
+
+def position_slots(depth_charts: DataFrame) -> DataFrame:
+    """Depth-chart slots per player and regular season, with the weeks listed anywhere and the weeks as a starter."""
+    starts = F.col("depth_team").rlike(r"^\s*1\s*$")
+    listed = depth_charts.where(F.col("player_id").isNotNull() & (F.col("game_type") == REGULAR_SEASON))
+    return listed.groupBy("player_id", "season").agg(
+        F.sort_array(F.collect_set("depth_position")).alias("slots"),
+        F.countDistinct("depth_position").alias("slot_count"),
+        F.countDistinct("week").alias("weeks_listed"),
+        F.countDistinct(F.when(starts, F.col("week"))).alias("weeks_starting"),
+    )
+
+
+def team_performance(schedules: DataFrame, team_stats: DataFrame) -> DataFrame:
+    """Regular-season record and points of every franchise and season, beside yards gained and allowed.
+
+    Repeated schedule rows count once. Without finished games the record is null, without team statistics the
+    yards are; of disagreeing statistics the greatest sum counts.
+    """
+    scored = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+
+    def side(own: str, other: str):
+        return F.struct(
+            F.col(f"{own}_team").alias("team"), F.col(f"{own}_score").alias("scored"), F.col(f"{other}_score").alias("conceded")
+        )
+
+    results = schedules.where((F.col("game_type") == REGULAR_SEASON) & scored).distinct().select(
+        "season", F.inline(F.array(side("home", "away"), side("away", "home")))
+    )
+    yards = team_stats.select("season", "team", *[
+        (F.col(f"{unit}_total_yards_gained_pass") + F.col(f"{unit}_total_yards_gained_run")).alias(f"{unit}_yards")
+        for unit in ("offense", "defense")
+    ])
+    margin = F.col("scored") - F.col("conceded")
+    seasons = results.unionByName(yards, allowMissingColumns=True).groupBy(canonical_team("team").alias("team"), "season").agg(
+        F.count("scored").alias("played"),
+        *[F.count_if(won).alias(name) for name, won in (("wins", margin > 0), ("losses", margin < 0), ("ties", margin == 0))],
+        F.sum("scored").alias("points_for"), F.sum("conceded").alias("points_against"),
+        F.max("offense_yards").alias("offense_yards"), F.max("defense_yards").alias("defense_yards"),
+    )
+    games = F.when(F.col("played") > 0, F.col("played"))
+    return seasons.select(
+        "team", "season", games.alias("games"), *[F.when(games > 0, F.col(c)).alias(c) for c in ("wins", "losses", "ties")],
+        "points_for", "points_against", ((F.col("wins") + 0.5 * F.col("ties")) / games).alias("win_pct"),
+        ((F.col("points_for") - F.col("points_against")) / games).alias("point_diff_per_game"), "offense_yards", "defense_yards",
+    )
+
+
 def roster_composition(rosters: DataFrame) -> DataFrame:
     """Distinct players per team, season, position group and years since entry."""
     return rosters.where("gsis_id IS NOT NULL").groupBy(

@@ -21,6 +21,8 @@ Name rules for one (key, group), in order:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,3 +227,16 @@ def resolution_summary(resolved: DataFrame) -> DataFrame:
         F.when(total > 0, F.bround(F.col("resolved") / total, 4)).otherwise(F.lit(0.0)).alias("resolution_rate"),
         *[F.col(c).cast("bigint").alias(c) for c in ("gsis", "pfr_id", "exact", "fuzzy")],
     )
+
+
+def match_rates(resolved: dict[str, DataFrame]) -> DataFrame:
+    """Five rows per resolved feed, one per confidence level, each beside the feed's totals; an empty feed has zeros."""
+    levels = F.array(*[
+        F.struct(F.lit(c).alias("confidence"), F.col(c).alias("row_count"))
+        for c in ("gsis", "pfr_id", "exact", "fuzzy", "unresolved")
+    ])
+    parts = [
+        resolution_summary(df).select(F.lit(feed).alias("feed"), F.inline(levels), "total_rows", "resolved", "resolution_rate")
+        for feed, df in resolved.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -47,10 +47,6 @@ EDGE_SPECS = {
     "CONTRACTED_BY": ("Player", "player_id", "Team", "team", ["year_signed"]),
 }
 
-BUILD_ORDER = [
-    "players", "teams", "games", "team_seasons", "snaps", "injuries", "draft", "contracts",
-]
-
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the values of one of the rows with that key (the least row, so reruns agree)."""
@@ -96,8 +92,9 @@ def player_vertices(master: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 
 
 def prospect_vertices(prospects: DataFrame) -> dict[str, DataFrame]:
-    """Fallback graph from resolved combine prospects (used when no master exists); key = player id, else name."""
-    src = prospects.withColumn("player_key", F.coalesce(F.col("player_id"), F.col("player_name")))
+    """Fallback graph from combine prospects (used when no master exists); key = player id where known, else name."""
+    known_id = F.col("player_id") if "player_id" in prospects.columns else F.lit(None)
+    src = prospects.withColumn("player_key", F.coalesce(known_id, F.col("player_name")))
     src = src.where(F.col("player_key").isNotNull())
     players = one_per_key(
         src.select("player_key", "player_name", "position", "height_in", "weight_lbs", "forty_yard", "bench_reps"),
@@ -219,7 +216,7 @@ def build_graph_tables(
     injuries: DataFrame | None,
     draft_value: DataFrame | None,
     contracts: DataFrame | None,
-    athletic: DataFrame | None = None,
+    prospects: DataFrame | None = None,
 ) -> GraphTables:
     """All typed vertex and edge tables; the prospect fallback replaces the master when it is absent."""
     g = GraphTables()
@@ -228,8 +225,8 @@ def build_graph_tables(
         g.vertices["Player"] = players
         g.vertices["College"] = colleges
         g.edges["ATTENDED"] = attended
-    elif athletic is not None:
-        fb = prospect_vertices(athletic)
+    elif prospects is not None:
+        fb = prospect_vertices(prospects)
         g.vertices["Player"] = fb["players"].withColumnRenamed("player_key", "player_id")
         g.edges["ATTENDED"] = fb["attended"]
         g.add_bare("College", fb["attended"].select("college"))

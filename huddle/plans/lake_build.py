@@ -9,8 +9,9 @@ same final result as one uninterrupted run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from huddle.operators import features
@@ -39,14 +40,16 @@ RESOLVED_TABLES = [
 ]
 
 
-def stage_feeds(landing: Landing, lake: Lake, start_year: int = 2010, end_year: int = 2024) -> DataFrame:
-    """Stage each landed feed within its season bounds; one status row per feed.
+def stage_feeds(
+    landing: Landing, lake: Lake, start_year: int = 2010, end_year: int = 2024, names: Iterable[str] = feeds.FEED_BOUNDS
+) -> DataFrame:
+    """Stage each landed feed of `names` within its season bounds; one status row per feed.
 
     A feed that cannot be read or written is logged, reported as 'failed' with 0 rows, and the
     other feeds still run.
     """
     rows = []
-    for feed in feeds.FEED_BOUNDS:
+    for feed in names:
         try:
             df = feeds.season_window(landing.read(feed), feed, start_year, end_year)
             written = lake.write(df, STAGED, feed)
@@ -138,8 +141,7 @@ def build_lake(
     landing: Landing, lake: Lake, start_year: int = 2010, end_year: int = 2024, threshold: int = 90
 ) -> DataFrame:
     """The whole batch; one row per curated table written with its row count."""
-    stage_feeds(landing, lake, start_year, end_year)
-    stage_files(landing, lake)
+    stage_landing(landing, lake, start_year, end_year)
     written = build_from_staged(lake, threshold)
     return lake.spark.createDataFrame(written, TABLE_COUNT_SCHEMA)
 
@@ -149,8 +151,9 @@ def resume_lake_build(lake: Lake, threshold: int = 90) -> DataFrame:
 
     Resolution is idempotent on already-resolved staged tables, and every table is replaced
     atomically, so a rerun or a resume after any stop leaves the same curated tables as one
-    uninterrupted build.
+    uninterrupted build. A replacement that the stop cut in two is completed first.
     """
+    lake.finish_swaps()
     written = build_from_staged(lake, threshold)
     return lake.spark.createDataFrame(written, TABLE_COUNT_SCHEMA)
 
@@ -165,11 +168,11 @@ def run_ingestion(landing: Landing, lake: Lake, start_year: int = 2010, end_year
     return lake.spark.createDataFrame(rows, ZONE_COUNT_SCHEMA)
 
 
-def stage_landing(spark: SparkSession, landing_dir: str, lake: Lake, start_year: int = 2010, end_year: int = 2024) -> None:
-    """Stage every raw input of a landing folder (the precondition of a resumed build)."""
-    landing = Landing(spark, landing_dir)
+def stage_landing(landing: Landing, lake: Lake, start_year: int = 2010, end_year: int = 2024) -> None:
+    """Stage every raw input of a landing folder and record that it is done: from here on a build can be resumed."""
     stage_feeds(landing, lake, start_year, end_year)
     stage_files(landing, lake)
+    lake.mark_complete("staging")
 
 
 __all__ = [

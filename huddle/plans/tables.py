@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from huddle.operators import features, masters, resolve
 from huddle.sources import feeds, html_tables
+from huddle.sources.lake import cut_lineage
 
 # Resolver arguments per feed: direct id, crosswalk id, name and position columns.
 RESOLVER_ARGS = {
@@ -25,6 +26,8 @@ RESOLVER_ARGS = {
     "combine": dict(name_col="player_name", position_col="position"),
     "weekly_stats": dict(gsis_id_col="player_id"),
     "player_contracts": dict(gsis_id_col="gsis_id"),
+    "depth_charts": dict(gsis_id_col="gsis_id", name_col="full_name", position_col="position"),
+    "advanced_stats": dict(pfr_id_col="pfr_player_id", name_col="pfr_player_name"),
 }
 
 
@@ -100,9 +103,10 @@ class Tables:
             queries = pending[0]
             for more in pending[1:]:
                 queries = queries.unionByName(more)
-            decisions = resolve.name_decisions(
+            # Stored, not cached: the caller may replace the feeds that a lost cache would be computed from.
+            decisions = cut_lineage(resolve.name_decisions(
                 queries.distinct(), resolve.master_name_index(self.master_players), self.threshold
-            ).persist(StorageLevel.MEMORY_AND_DISK)
+            ))
         return {feed: resolve.attach_names(w, decisions) for feed, w in works.items()}
 
     @cached_property
@@ -129,6 +133,14 @@ class Tables:
     def contracts(self) -> DataFrame:
         return self.resolved("player_contracts")
 
+    @cached_property
+    def depth_charts(self) -> DataFrame:
+        return self.resolved("depth_charts")
+
+    @cached_property
+    def charted(self) -> DataFrame:
+        return self.resolved("advanced_stats")
+
     # -- features --------------------------------------------------------------------------
     @cached_property
     def athletic(self) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 import zipfile
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +29,15 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@lru_cache
+def code_digest() -> str:
+    """A digest of this package's source, so that tables stored by an older version are not taken for current ones."""
+    found = hashlib.sha256()
+    for file in sorted(Path(__file__).parent.rglob("*.py")):
+        found.update(file.read_bytes())
+    return found.hexdigest()[:8]
+
+
 def _local_path(path: str) -> str | None:
     if path.startswith("file:"):
         return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]

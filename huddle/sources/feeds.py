@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 # Feeds staged by `stage_feeds`, with their season bounds: (floor, use_start_year).
 # None as floor means no season filter at all (static tables).
@@ -19,12 +20,20 @@ FEED_BOUNDS = {
     "franchises": None,
 }
 
+# Charted and sensor-based feeds, which start later.
+CHARTING_BOUNDS = {
+    "depth_charts": (2001, True),
+    "tracking_stats": (2016, True),
+    "advanced_stats": (2018, True),
+    "play_charting": (2022, True),
+}
+
 TEAM_STATS_MIN_COLUMNS = 56
 
 
 def season_window(df: DataFrame, feed: str, start_year: int, end_year: int) -> DataFrame:
     """Rows of a feed inside its season bounds (a null season is outside every bound)."""
-    bounds = FEED_BOUNDS[feed]
+    bounds = (FEED_BOUNDS | CHARTING_BOUNDS)[feed]
     if bounds is None:
         return df
     floor, use_start = bounds
@@ -53,11 +62,11 @@ def stage_team_statistics(df: DataFrame) -> DataFrame:
     )
 
 
-def read_team_statistics_csv(spark, path: str, schema: str | None = None) -> DataFrame:
-    """Read the team statistics CSV export with its header (a declared schema avoids an inference pass)."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(path)
+def read_team_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export with a header line. A column's type comes from all its values: a number type, else string."""
+    found = spark.read.csv(path, header=True, inferSchema=True).schema
+    kept = StructType([f if isinstance(f.dataType, NumericType) else StructField(f.name, StringType()) for f in found])
+    return spark.read.csv(path, header=True, schema=kept)
 
 
 STAT_TYPES = {

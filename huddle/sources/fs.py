@@ -37,15 +37,15 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible sub-folders of a folder (names starting with '_' or '.' are hidden)."""
+def list_dirs(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
+    """Names of the visible (or of the hidden) sub-folders of a folder; names starting with '_' or '.' are hidden."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and not name.startswith(("_", ".")):
+        if st.isDirectory() and name.startswith(("_", ".")) == hidden:
             out.append(name)
     return sorted(out)
 

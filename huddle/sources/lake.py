@@ -94,6 +94,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: set[str] = set()  # datasets written by this object
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> "Lake":
@@ -163,16 +164,35 @@ class Lake:
         except Exception:
             fs.remove_own(self.spark, tmp)
             raise
+        old = f"{self.root}/{zone}/_replaced-{name}-{token}"
         if fs.exists(self.spark, target):
-            fs.rename(self.spark, target, f"{self.root}/{zone}/_replaced-{name}-{token}")
+            fs.rename(self.spark, target, old)
         fs.rename(self.spark, tmp, target)
+        if target in self.made:  # a version from this run is no use any more; earlier runs' stay for rollback
+            fs.remove_own(self.spark, old)
+        self.made.add(target)
         return self.read(zone, name)
 
-    def replace_partitions(self, df: DataFrame, zone: str, name: str, partition_col: str) -> DataFrame:
-        """Overwrite only the partitions of `partition_col` that occur in `df`; other partitions stay.
+    def finish_swaps(self) -> None:
+        """Complete replacements that a stop cut in two: the old version was moved aside, the new one not yet in place."""
+        for zone in ZONES:
+            names = fs.list_dirs(self.spark, f"{self.root}/{zone}", hidden=True)
+            for new in names:
+                name, _, token = new.removeprefix("_writing-").rpartition("-")
+                if new.startswith("_writing-") and f"_replaced-{name}-{token}" in names and not self.exists(zone, name):
+                    fs.rename(self.spark, f"{self.root}/{zone}/{new}", self.path(zone, name))
+
+    def replace_partitions(self, df: DataFrame, zone: str, name: str, partition_col: str, values: list) -> DataFrame:
+        """Replace the partitions `values` by the rows of `df`, which has no others; all other partitions stay.
 
-        Spark's dynamic partition overwrite replaces exactly the partition folders the job writes.
+        Spark's dynamic partition overwrite replaces exactly the partition folders the job writes. A listed
+        partition without new rows is moved aside.
         """
+        filled = {row[0] for row in df.select(partition_col).distinct().collect()}  # some of `values`
+        for value in set(values) - filled:
+            old = f"{self.path(zone, name)}/{partition_col}={value}"
+            if fs.exists(self.spark, old):
+                fs.rename(self.spark, old, f"{self.root}/{zone}/_replaced-{name}-{value}-{uuid.uuid4().hex[:12]}")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -21,7 +21,7 @@ def test_resume_after_a_stop_equals_one_build(spark, data_dir, monkeypatch):
     summary = {r["table_name"]: r["row_count"] for r in lake_build.build_lake(landing, whole).collect()}
 
     stopped = Lake.fresh(spark)
-    lake_build.stage_landing(spark, landing.folder, stopped)
+    lake_build.stage_landing(landing, stopped)
 
     def stop(*_args, **_kwargs):
         raise RuntimeError("stopped for the test")

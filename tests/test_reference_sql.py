@@ -16,6 +16,7 @@ from huddle import jobs
 FEEDS = [
     "franchises", "schedules", "team_statistics", "rosters", "player_crosswalk", "draft_picks",
     "snap_counts", "weekly_stats", "injury_reports", "player_contracts", "combine_exports",
+    "depth_charts", "tracking_stats", "advanced_stats", "play_charting",
 ]
 
 CASES = [
@@ -52,6 +53,8 @@ CASES = [
     ("upsert_by_key", jobs.upsert_by_key, jobs.MASTER_AFTER_UPSERT_SQL),
     ("graph_teams", jobs.graph_teams, jobs.TEAM_VERTICES_SQL),
     ("graph_players", jobs.graph_players, jobs.PLAYER_VERTICES_SQL),
+    ("stage_charting_feeds", jobs.stage_charting_feeds, jobs.CHARTING_FEED_COUNTS_SQL),
+    ("team_performance_summary", jobs.team_performance_summary, jobs.TEAM_PERFORMANCE_SQL),
 ]
 
 

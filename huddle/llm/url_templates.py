@@ -68,10 +68,10 @@ def judge_templates(labelled: DataFrame, weight: float) -> DataFrame:
     nodes = nodes.join(siblings, ["host", "merged"]).withColumn("branch", F.when(F.coalesce(alike, F.lit(True)), F.col("merged")).otherwise(F.col("template")))
     branches = nodes.groupBy("host", "branch").agg(F.sum("n").alias("n_branch"), F.sum("n_blocked").alias("blocked_branch"))
     hosts = branches.groupBy("host").agg(F.sum("n_branch").alias("n_host"), F.sum("blocked_branch").alias("blocked_host"))
-    every = hosts.agg(((F.sum("blocked_host") + weight * 0.25) / (F.sum("n_host") + weight)).alias("everywhere"))
-    of_host = (F.col("blocked_host") + weight * F.col("everywhere")) / (F.col("n_host") + weight)
+    everywhere = labelled.agg((F.sum("n_blocked") + weight * 0.25) / (F.sum("n") + weight)).first()[0]
+    of_host = (F.col("blocked_host") + weight * F.lit(everywhere).cast("double")) / (F.col("n_host") + weight)
     blocked = (F.col("blocked_branch") + weight * of_host) / (F.col("n_branch") + weight)
-    judged = branches.join(hosts.crossJoin(F.broadcast(every)), "host").select("host", "branch", blocked.alias("blocked"))
+    judged = branches.join(hosts, "host").select("host", "branch", blocked.alias("blocked"))
     return nodes.select("host", "template", "branch").join(judged, ["host", "branch"])
 
 

@@ -103,7 +103,7 @@ def test_partition_replace(spark):
     lake = Lake.fresh(spark)
     base = spark.createDataFrame([(2020, 1), (2021, 1), (2021, 2)], "season int, week int")
     lake.write(base, STAGED, "p", partition_by=["season"])
-    lake.replace_partitions(spark.createDataFrame([(2021, 9)], "season int, week int"), STAGED, "p", "season")
+    lake.replace_partitions(spark.createDataFrame([(2021, 9)], "season int, week int"), STAGED, "p", "season", [2021])
     got = sorted(tuple(r) for r in lake.read(STAGED, "p").select("season", "week").collect())
     assert got == [(2020, 1), (2021, 9)]
 

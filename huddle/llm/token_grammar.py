@@ -14,9 +14,11 @@ A dataset is a Parquet table with one row per shard:
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,6 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.prefix_bpe import splitter
-
 SHARD_SCHEMA = (
     "part int, shard int, base long, n_tokens long, doc_ids array<long>, symbol_ends array<long>, "
     "token_ends array<long>, rules binary, lengths binary, symbols binary"
@@ -132,15 +132,55 @@ class ShardReader:
         return self.expand(self.symbols[a:b])[skip : skip + stop - start]
 
 
-@lru_cache(1)
-def worker_tokenizer(path: str):
-    """The tokenizer of a Python worker and the ids of pieces it has met, as bytes; both serve all its tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts with a byte-level tokenizer; words met before are not encoded again.
+
+    No token reaches over the front of a space that a word follows, so texts are cut there. Ids of a word are those of
+    the word with its space; new words are encoded together and told apart by the bytes that tokens stand for.
+    """
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer, {}
+    cut = re.compile(r" (?=\S)").split
+
+    def __init__(self, path: str, most_known: int = 700_000, longest_known: int = 100):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character per byte
+        self.known: dict[str, bytes] = {}
+        self.most_known, self.longest_known = most_known, longest_known
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        words, known = [self.cut(text) for text in texts], self.known
+        firsts = self._ids([x.pop(0) for x in words])  # no space before them
+        new = list(set().union(*words).difference(known))
+        if new:
+            ids = self._ids([" ".join(["", *new])])[0]
+            stops = 4 + 4 * np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(word.encode()) + 1 for word in new]))
+            packed, start = ids.tobytes(), 0
+            for word, stop in zip(new, stops.tolist()):
+                known[word], start = packed[start:stop], stop
+        out = [first.tobytes() + b"".join(map(known.__getitem__, x)) for first, x in zip(firsts, words)]
+        for word in new:
+            if len(word) > self.longest_known:
+                del known[word]
+        if len(known) > self.most_known:
+            # Words met first are the frequent ones.
+            self.known = dict(islice(known.items(), self.most_known // 2))
+        return out
+
+
+@lru_cache(1)
+def worker_encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker: the words it knows serve all its tasks."""
+    return WordEncoder(path)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, shard_tokens: int = 1_000_000) -> None:
@@ -153,8 +193,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     name = tokenizer_file.rstrip("/").rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = worker_tokenizer(SparkFiles.get(name))
-        base, split = max(tokenizer.get_vocab_size(), end_id + 1), splitter().findall
+        encoder = worker_encoder(SparkFiles.get(name))
+        base = max(len(encoder.n_bytes), end_id + 1)
         end, part, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
@@ -172,20 +212,15 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                pieces = [split(text or "") for text in rows.column(1).to_pylist()]
-                if new := list({p for x in pieces for p in x if p not in known}):
-                    for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[piece] = np.array(found.ids, "<u4").tobytes()
-                for doc_id, x in zip(rows.column(0).to_pylist(), pieces):
-                    ids = b"".join(map(known.__getitem__, x)) + end
+                encoded = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
+                for doc_id, ids in zip(rows.column(0).to_pylist(), encoded):
+                    ids += end
                     if texts and size + len(ids) // 4 > shard_tokens:
                         yield packed()
                         shard, doc_ids, texts, size = shard + 1, [], [], 0
                     doc_ids.append(doc_id)
                     texts.append(ids)
                     size += len(ids) // 4
-                if len(known) > 700_000:
-                    known.clear()
         if texts:
             yield packed()
 

@@ -37,6 +37,19 @@ def test_prefix_encoding_equals_the_library(encoder, library):
         assert ids == library.encode_ordinary(text) and encoder.decode(ids).decode() == text
 
 
+def test_encoding_by_words_equals_encoding_whole_texts():
+    r = random.Random(3)
+    path = tokenizer_file("byte_bpe_50k.json")
+    by_words = token_grammar.WordEncoder(path, most_known=200, longest_known=6)  # both limits are passed often
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    for _ in range(100):
+        texts = [odd_text(r) for _ in range(30)] + ["", " ", "   a  b ", "<|endoftext|> <|endoftext|>", "\n \n x"]
+        expected = [np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+        assert by_words.encode(texts) == expected
+    assert by_words.encode([]) == [] and len(by_words.known) <= 200
+
+
 def test_edits_equal_encoding_anew(encoder):
     r = random.Random(2)
     for _ in range(500):

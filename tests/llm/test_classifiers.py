@@ -60,6 +60,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.evidence('You dumbhead! They said "dumbhead" once.', automaton, {}) == (1, 0, 1)
 
 
+def test_toxicity_of_misspelt_terms_only(spark):
+    # Made-up texts: labelled ones spell their insults right, and "oron" is an ordinary word one edit from one of them.
+    r, rows, labels = random.Random(6), [], []
+    for i in range(400):
+        words = ["".join(r.choices("aeinrst", k=r.randint(2, 7))) for _ in range(40)] + ["oron"] * (i % 2)
+        rows.append((i, " ".join(words + r.choices(["moron", "worthless"], k=3) * (i % 4 == 0))))
+        labels.append((i, int(i % 4 == 0)))
+    texts = ["a moran tea morn in", "morron " * 20, "worthles rain moron", "oron tea oron in oron", "rain in tea"]
+    docs = spark.createDataFrame(rows + list(enumerate(texts, 1000)), DOCS)
+    got = {r.doc_id: r for r in toxicity.classify_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
+    assert [got[1000 + i].predicted for i in range(5)] == [1, 1, 1, 0, 0]
+    assert got[1001].score > got[1000].score and got[1003].misspelt == 0
+
+
 def test_urls(spark):
     rules = [("allow", "com", "/fr/"), ("block", "com", "/de/"), ("block", "a.com", "/fr/1")]
     urls = ["http://a.com/fr/1?x", "HTTP://A.Com/fr/2#y", "http://b.com/de/9", "http://xcom/de/9", "http://a.com?q=://z", "none", None]

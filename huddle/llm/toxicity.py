@@ -30,14 +30,15 @@ WINDOW = 5  # tokens on either side
 
 
 def allowed_edits(term: str) -> int:
-    """None for terms under five letters, else one."""
-    return int(len(term.rstrip("*")) >= 5)
+    """None for terms under five letters, two from eight letters on, else one."""
+    letters = len(term.rstrip("*"))
+    return (letters >= 5) + (letters >= 8)
 
 
 class TermAutomaton:
     """Finds words within a term's edits of it, by default those that its length allows.
 
-    An edit is a letter left out, added or replaced. A term that ends in `*` is a
+    An edit is a letter left out, added or replaced, or two neighbours swapped. A term that ends in `*` is a
     stem: any ending may follow.
     """
 
@@ -62,41 +63,48 @@ class TermAutomaton:
         self.sets: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.accepts: list[int] = []
-        self.start = self._state([(0, 0)])
+        self.start = self._state([(0, "", 0)])
 
-    def _state(self, reached: list[tuple[int, int]]) -> int:
+    def _state(self, reached: list[tuple[int, str, int]]) -> int:
         """The number of a state: -1 if no term can match any more.
 
-        Each place is a node and the edits spent. A node of -1 is a stem that has matched.
+        Each place is a node, the letter that must come next to complete a swap (or none), and the edits spent.
+        A node of -1 is a stem that has matched.
         """
-        least: dict[int, int] = {}
+        least: dict[tuple[int, str], int] = {}
         while reached:
-            node, spent = reached.pop()
-            if spent >= least.get(node, spent + 1) or node >= 0 and spent > self.edits[node]:
+            node, due, spent = reached.pop()
+            if spent >= least.get((node, due), spent + 1) or node >= 0 and spent > self.edits[node]:
                 continue
-            least[node] = spent
-            if node >= 0:
+            least[node, due] = spent
+            if node >= 0 and not due:
                 if spent <= self.stems.get(node, -1):
-                    reached.append((-1, spent))
-                reached += [(child, spent + 1) for child in self.children[node].values()]  # a letter left out
+                    reached.append((-1, "", spent))
+                reached += [(child, "", spent + 1) for child in self.children[node].values()]  # a letter left out
         if not least:
             return -1
-        key = frozenset(least.items())
+        key = frozenset((node, due, spent) for (node, due), spent in least.items())
         if key not in self.states:
             self.states[key] = len(self.sets)
             self.sets.append(key)
             self.moves.append({})
-            self.accepts.append(min((spent for node, spent in key if node < 0 or spent <= self.words.get(node, -1)), default=-1))
+            self.accepts.append(min((spent for node, due, spent in key if not due and (node < 0 or spent <= self.words.get(node, -1))), default=-1))
         return self.states[key]
 
     def _move(self, state: int, letter: str) -> int:
         places = []
-        for node, spent in self.sets[state]:
+        for node, due, spent in self.sets[state]:
             if node < 0:
-                places.append((node, spent))
-                continue
-            places.append((node, spent + 1))  # a letter too many
-            places += [(child, spent + (other != letter)) for other, child in self.children[node].items()]
+                places.append((node, due, spent))
+            elif due:
+                if letter == due:
+                    places.append((node, "", spent))
+            else:
+                places.append((node, "", spent + 1))  # a letter too many
+                for other, child in self.children[node].items():
+                    places.append((child, "", spent + (other != letter)))
+                    if letter in self.children[child]:
+                        places.append((self.children[child][letter], other, spent + 1))
         self.moves[state][letter] = found = self._state(places)
         return found
 

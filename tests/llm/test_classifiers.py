@@ -8,25 +8,30 @@ DOCS = "doc_id long, text string"
 
 
 def edits(a, b):
-    """Levenshtein distances between `a` and every beginning of `b`."""
-    row = list(range(len(b) + 1))
+    """Distances between `a` and every beginning of `b`; a swap of neighbours is one edit."""
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
-        last, row = row, [i]
+        row = [i]
         for j, y in enumerate(b, 1):
-            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
-    return row
+            row.append(min(row[-1] + 1, rows[-1][j] + 1, rows[-1][j - 1] + (x != y)))
+            if i > 1 and j > 1 and x == b[j - 2] and a[i - 2] == y:
+                row[-1] = min(row[-1], rows[-2][j - 2] + 1)
+        rows.append(row)
+    return rows[-1]
 
 
 def test_automaton_equals_distances():
-    r, terms = random.Random(1), ["ababa", "abc", "bbaac", "aabbc*", "cab*"]
+    r, terms = random.Random(1), ["ababa", "abab", "abc", "bbaac", "aabbc*", "cab*", "cacbbacc", "bcacbabba*"]
     automaton = toxicity.TermAutomaton(terms)
-    for _ in range(3000):
-        word, found = "".join(r.choices("abc", k=r.randint(0, 8))), []
+    for _ in range(5000):
+        word, found = "".join(r.choices("abc", k=r.randint(0, 11))), []
         for term in terms:
             letters = term.rstrip("*")
             best = min(edits(letters, word)) if term[-1] == "*" else edits(letters, word)[-1]
-            found += [best] * (best <= (len(letters) >= 5))
+            found += [best] * (best <= (len(letters) >= 5) + (len(letters) >= 8))
         assert automaton.edits_of(word) == min(found, default=-1)
+    automaton = toxicity.TermAutomaton(["idiot", "stupid", "disgusting"])
+    assert [automaton.edits_of(w) for w in ("idoit", "stpuid", "disgustnig", "digsutsing", "idto")] == [1, 1, 1, 2, -1]
 
 
 def labelled(spark, bad):

@@ -1,7 +1,8 @@
 """The text corpus pipeline: from raw documents to token ids, in five stages.
 
 Each stage takes (spark, docs, folder) and gets all documents the one before it kept. Its result is written
-as Parquet and read again, so a lost executor costs one stage at most.
+as Parquet and read again, so a lost executor costs one stage at most. The first stage numbers the rows it
+keeps in column `row`. Later ones tell documents apart by it, as ids may be repeated or null.
 """
 
 from __future__ import annotations
@@ -14,29 +15,42 @@ from huddle.llm.queries import table
 from huddle.llm.storage import stored, tokenizer_file
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in `ids`; a null id matches a null one."""
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")).distinct(), F.expr("doc_id <=> kept_id"), "left_semi")
+def _by_row(docs: DataFrame) -> DataFrame:
+    """row, as doc_id, and text."""
+    return docs.select(F.col("row").alias("doc_id"), "text")
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of `docs` whose number is in the first column of `rows`."""
+    return docs.join(rows.toDF("row"), "row", "left_semi")
+
+
+def _keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group, the row with the smallest id, null ids last. `groups` has a row's number and its group's."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    return _keep(docs, docs.select("row", "doc_id").join(groups.toDF("row", "group"), "row").groupBy("group").agg(first).select("first.row"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return _keep(docs, quality.classify_quality(docs, table(spark, folder, "labels")).where("predicted = 1"))
+    """Drop documents that the quality classifier rejects, and number the others."""
+    judged = quality.classify_quality(docs, table(spark, folder, "labels"), kept=docs.columns)
+    return judged.where("predicted = 1").select(*docs.columns, F.monotonically_increasing_id().alias("row"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal documents, keep the one with the smallest id."""
-    return _keep(docs, exact_dedup.find_copies(docs).where("kept"))
+    return _keep_firsts(docs, exact_dedup.find_copies(_by_row(docs)).select("doc_id", "keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicates, keep the one with the smallest id."""
-    return _keep(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    return _keep_firsts(docs, simhash.near_duplicates(_by_row(docs)).select("doc_id", "component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with passages of benchmark items."""
-    return _keep(docs, decontaminate.find_benchmark_text(docs, table(spark, folder, "benchmark")).where("NOT contaminated"))
+    found = decontaminate.find_benchmark_text(_by_row(docs), table(spark, folder, "benchmark"))
+    return _keep(docs, found.where("NOT contaminated").select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ multiplied out: one number per bucket is all that executors need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,9 +101,10 @@ def trained_model(sample: DataFrame) -> bytes:
     return bytes(row["model"]) if row else bytes(4 << BUCKET_BITS)  # no task runs for an empty sample
 
 
-def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id and score: the probability of label 1, from the whole text. Null counts as empty, which has a score too."""
+def score_texts(docs: DataFrame, model: bytes, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `kept` columns and score: the probability of label 1, from the whole text. Null counts as empty, which has a score too."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    read = list(dict.fromkeys([*kept, "text"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = np.frombuffer(shared.value, "<f4")
@@ -111,25 +112,26 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
                 total, count = np.zeros(part.num_rows), np.zeros(part.num_rows)
-                for bucket, of in features([text or "" for text in part.column(1).to_pylist()]):
+                for bucket, of in features([text or "" for text in part.column(read.index("text")).to_pylist()]):
                     total += np.bincount(of, scores[bucket], part.num_rows)
                     count += np.bincount(of, minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(1 / (1 + np.exp(-total / count)))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], pa.array(1 / (1 + np.exp(-total / count)))], [*kept, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select(read).mapInArrow(run, docs.select(*kept).schema.add("score", "double"))
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, target: str = "quality", folds: int = 4, held_out: int = 2, threshold: float = 0.7, sample_rows: int = 4_000
+    docs: DataFrame, labels: DataFrame, target: str = "quality", folds: int = 4, held_out: int = 2, threshold: float = 0.7, sample_rows: int = 4_000,
+    kept: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """One row per document: doc_id, held_out, score (0 to 1) and predicted (1 from `threshold` on).
+    """One row per document: its `kept` columns (doc_id among them), held_out, score (0 to 1) and predicted (1 from `threshold` on).
 
     Trained on up to `sample_rows` labelled documents outside fold `held_out`; only texts are read. Without
     any labels every score is 0.5. Repeated rows get equal scores; a null id is never held out.
     """
     model = trained_model(labelled_sample(docs, labels, target, folds, held_out, sample_rows))
-    scored = score_texts(docs, model)
+    scored = score_texts(docs, model, kept)
     return scored.select(
-        "doc_id", F.coalesce(fold("doc_id", folds) == held_out, F.lit(False)).alias("held_out"), "score",
+        *kept, F.coalesce(fold("doc_id", folds) == held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )

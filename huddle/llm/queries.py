@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm import decontaminate, exact_dedup, prefix_bpe, quality, simhash, substrings, token_grammar, toxicity, url_templates
+from huddle.llm import decontaminate, exact_dedup, piece_bpe, prefix_bpe, quality, simhash, substrings, token_grammar, toxicity, url_templates
 from huddle.llm.storage import shared_folder, tokenizer_file
 
 # Whole domains and sections that an editor has judged; the longest fitting rule wins.
@@ -76,3 +76,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode it again, and return digests of both."""
     encoded = prefix_bpe.encode_texts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return prefix_bpe.encoding_digests(encoded)
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the sentencepiece vocabulary, decode it again, and return digests of both."""
+    encoded = piece_bpe.encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) ids_sha256", "sha2(decoded, 256) decoded_sha256")

@@ -11,6 +11,7 @@ player_crosswalk, schedules, franchises, combine_exports (HTML exports) and team
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from huddle.plans import lake_build, traversal
 from huddle.plans.tables import RESOLVER_ARGS, Tables
 from huddle.session import code_digest, ship_package
 from huddle.sources import feeds, fs, sinks, views
-from huddle.sources.lake import CURATED, STAGED, Lake, Landing
+from huddle.sources.lake import CURATED, STAGED, Lake, Landing, session_lake_root
 
 POSITION_FEEDS = ["rosters", "snap_counts", "weekly_stats", "injury_reports", "draft_picks", "player_contracts"]
 NAME_COLUMNS = [
@@ -301,6 +302,18 @@ def resume_lake_build(spark: SparkSession, source_dir: str, years: tuple[int, in
     return summary
 
 
+def refresh_lake(spark: SparkSession, source_dir: str, root: str | None = None, years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
+    """Bring the standing lake of a landing folder up to date: one row per curated table, rebuilt or not.
+
+    Feeds are staged only if their rows changed, and only tables that these reach are made anew. The first run
+    builds the lake, charted feeds included. `root` is the lake's folder, by default one per landing folder.
+    """
+    landing, _, _ = _open(spark, source_dir)
+    name = hashlib.sha256(landing.folder.encode()).hexdigest()[:12]
+    lake = Lake(spark, root or f"{session_lake_root(spark)}/standing-{name}")
+    return lake_build.refresh_lake(landing, lake, *years)
+
+
 # ---- vocabularies -----------------------------------------------------------------------------
 
 POSITION_GROUPS_SQL = "WITH " + _STAGED_COMBINE_SQL + f""",

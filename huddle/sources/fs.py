@@ -37,17 +37,20 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def list_dirs(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
-    """Names of the visible (or of the hidden) sub-folders of a folder; names starting with '_' or '.' are hidden."""
+def _listed(spark: SparkSession, path: str) -> list:
     p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(("_", ".")) == hidden:
-            out.append(name)
-    return sorted(out)
+    return list(fs.listStatus(p)) if fs.exists(p) else []
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible sub-folders of a folder; names starting with '_' or '.' are hidden."""
+    names = (st.getPath().getName() for st in _listed(spark, path) if st.isDirectory())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of all files of a folder, hidden ones too."""
+    return sorted(st.getPath().getName() for st in _listed(spark, path) if st.isFile())
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

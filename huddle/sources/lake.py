@@ -1,8 +1,9 @@
 """The lake: a landing folder of raw feeds plus staged and curated zones of Parquet datasets.
 
-A dataset is one Parquet folder named by its stem. Writes never replace a dataset in place: the
-new version is written beside it and swapped in only after the write succeeded, so a failed job
-leaves the previous version readable. Replaced versions are kept as hidden folders for rollback.
+Each write of a dataset makes a version folder of its own, and an empty file named for that version
+then makes it the current one. Creating a file is one step on every file system, so readers find a whole
+table at any moment, and a job that stops leaves the earlier version current. Earlier versions stay
+readable for queries that have begun on them, and for rollback.
 """
 
 from __future__ import annotations
@@ -72,14 +73,15 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Landing:
-    """Raw feeds as landed: one `<name>.parquet` per feed in one folder."""
+    """Raw feeds as landed: one `<name>.parquet` per feed in one folder, but for those that `elsewhere` gives a path."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.elsewhere = elsewhere or {}
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
     def exists(self, name: str) -> bool:
         return fs.exists(self.spark, self.path(name))
@@ -94,7 +96,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.made: set[str] = set()  # datasets written by this object
+        self.made: dict[tuple[str, str], list[str]] = {}  # version folders that this object wrote
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> "Lake":
@@ -113,22 +115,57 @@ class Lake:
         return cls(spark, f"{base}/{kind}-{inputs_digest}")
 
     def mark_complete(self, step: str) -> None:
-        """Record that `step` wrote all of its tables (written last, after every table swap)."""
+        """Record that `step` wrote all of its tables (written last, after every table)."""
         fs.mkdirs(self.spark, self.root)
         fs.touch(self.spark, f"{self.root}/_complete-{step}")
 
     def is_complete(self, step: str) -> bool:
         return fs.exists(self.spark, f"{self.root}/_complete-{step}")
 
+    def _pointers(self, zone: str, name: str) -> list[list[str]]:
+        """Number, version and origin of every version that was ever current, oldest first."""
+        names = fs.list_files(self.spark, f"{self.root}/{zone}/{name}")
+        return sorted(n[1:].split(".") for n in names if n.startswith("_"))
+
+    def _point_to(self, zone: str, name: str, version: str, origin: str) -> None:
+        last = self._pointers(zone, name)[-1:]
+        number = int(last[0][0]) + 1 if last else 1
+        fs.touch(self.spark, f"{self.root}/{zone}/{name}/_{number:08}.{version}.{origin}")
+
+    def _version_path(self, zone: str, name: str, version: str) -> str:
+        return f"{self.root}/_versions/{zone}/{name}/{version}"
+
     def path(self, zone: str, name: str) -> str:
-        return f"{self.root}/{zone}/{name}"
+        """The folder that holds the current version of a dataset."""
+        pointers = self._pointers(zone, name)
+        if not pointers:
+            raise KeyError(f"no dataset named {name!r} in the {zone} zone")
+        return self._version_path(zone, name, pointers[-1][1])
 
     def exists(self, zone: str, name: str) -> bool:
-        """A visible dataset folder is always complete: it only appears after a successful write."""
-        return fs.exists(self.spark, self.path(zone, name))
+        """Whether the dataset was written; it is always complete then."""
+        return bool(self._pointers(zone, name))
+
+    def origin(self, zone: str, name: str) -> str | None:
+        """What the writer of the current version said it was made from; None if there is no version."""
+        pointers = self._pointers(zone, name)
+        return pointers[-1][2] if pointers else None
+
+    def note_origin(self, zone: str, name: str, origin: str) -> None:
+        """Keep the current version, but state anew what it was made from."""
+        self._point_to(zone, name, self._pointers(zone, name)[-1][1], origin)
+
+    def roll_back(self, zone: str, name: str) -> DataFrame:
+        """Make the version before the current one current again, and return it."""
+        pointers = self._pointers(zone, name)
+        earlier = [p for p in pointers if p[1] != pointers[-1][1]]
+        if not earlier:
+            raise KeyError(f"no earlier version of {name!r} in the {zone} zone")
+        self._point_to(zone, name, *earlier[-1][1:])
+        return self.read(zone, name)
 
     def datasets(self, zone: str) -> list[str]:
-        return fs.list_dirs(self.spark, f"{self.root}/{zone}")
+        return [name for name in fs.list_dirs(self.spark, f"{self.root}/{zone}") if self.exists(zone, name)]
 
     def read(self, zone: str, name: str) -> DataFrame:
         return read_current(self.spark, self.path(zone, name))
@@ -146,57 +183,44 @@ class Lake:
                 return zone, self.read(zone, name)
         raise KeyError(f"no dataset named {name!r} in the lake")
 
-    def write(self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write `df` as dataset `name` of `zone`, replacing any earlier version atomically.
+    def write(
+        self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None, origin: str = ""
+    ) -> DataFrame:
+        """Write `df` as dataset `name` of `zone`, replacing any earlier version at once when all is written.
 
-        The data goes to a hidden sibling folder first; only after the write succeeded is the old
-        version moved aside and the new one moved into place. Returns the stored table read back.
+        `origin` (letters, digits and dashes) may tell what the table was made from. Returns the stored table.
         """
-        target = self.path(zone, name)
-        token = uuid.uuid4().hex[:12]
-        tmp = f"{self.root}/{zone}/_writing-{name}-{token}"
-        fs.mkdirs(self.spark, f"{self.root}/{zone}")
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        version = uuid.uuid4().hex[:12]
+        path = self._version_path(zone, name, version)
         try:
-            writer.parquet(tmp)
+            df.write.partitionBy(*partition_by or []).parquet(path)
         except Exception:
-            fs.remove_own(self.spark, tmp)
+            fs.remove_own(self.spark, path)
             raise
-        old = f"{self.root}/{zone}/_replaced-{name}-{token}"
-        if fs.exists(self.spark, target):
-            fs.rename(self.spark, target, old)
-        fs.rename(self.spark, tmp, target)
-        if target in self.made:  # a version from this run is no use any more; earlier runs' stay for rollback
-            fs.remove_own(self.spark, old)
-        self.made.add(target)
+        self._point_to(zone, name, version, origin)
+        # Of this run's versions the last two stay, as plans made before this write still read the replaced one.
+        own = self.made.setdefault((zone, name), [])
+        own.append(path)
+        if len(own) > 2:
+            fs.remove_own(self.spark, own.pop(0))
         return self.read(zone, name)
 
-    def finish_swaps(self) -> None:
-        """Complete replacements that a stop cut in two: the old version was moved aside, the new one not yet in place."""
-        for zone in ZONES:
-            names = fs.list_dirs(self.spark, f"{self.root}/{zone}", hidden=True)
-            for new in names:
-                name, _, token = new.removeprefix("_writing-").rpartition("-")
-                if new.startswith("_writing-") and f"_replaced-{name}-{token}" in names and not self.exists(zone, name):
-                    fs.rename(self.spark, f"{self.root}/{zone}/{new}", self.path(zone, name))
-
     def replace_partitions(self, df: DataFrame, zone: str, name: str, partition_col: str, values: list) -> DataFrame:
         """Replace the partitions `values` by the rows of `df`, which has no others; all other partitions stay.
 
         Spark's dynamic partition overwrite replaces exactly the partition folders the job writes. A listed
         partition without new rows is moved aside.
         """
+        path = self.path(zone, name)
         filled = {row[0] for row in df.select(partition_col).distinct().collect()}  # some of `values`
         for value in set(values) - filled:
-            old = f"{self.path(zone, name)}/{partition_col}={value}"
-            if fs.exists(self.spark, old):
-                fs.rename(self.spark, old, f"{self.root}/{zone}/_replaced-{name}-{value}-{uuid.uuid4().hex[:12]}")
+            if fs.exists(self.spark, f"{path}/{partition_col}={value}"):
+                fs.mkdirs(self.spark, f"{path}-emptied")
+                fs.rename(self.spark, f"{path}/{partition_col}={value}", f"{path}-emptied/{value}-{uuid.uuid4().hex[:12]}")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
-            .parquet(self.path(zone, name))
+            .parquet(path)
         )
         return self.read(zone, name)

@@ -68,27 +68,6 @@ def test_csv_ingestion_types_and_width(spark):
         jobs.ingest_team_csv(spark, f"{folder}/narrow.csv")
 
 
-def test_a_swap_cut_in_two_is_completed(spark, monkeypatch):
-    lake = Lake.fresh(spark)
-    lake.write(spark.range(3), STAGED, "x-y")
-    from huddle.sources import fs
-
-    rename = fs.rename
-
-    def stop_at_second(session, src, dst):
-        if "_writing-" in src:
-            raise RuntimeError("stopped for the test")
-        rename(session, src, dst)
-
-    with monkeypatch.context() as m:
-        m.setattr(fs, "rename", stop_at_second)
-        with pytest.raises(RuntimeError):
-            lake.write(spark.range(5), STAGED, "x-y")
-    assert not lake.exists(STAGED, "x-y")
-    lake.finish_swaps()
-    assert lake.read(STAGED, "x-y").count() == 5
-
-
 def test_a_listed_partition_without_new_rows_is_emptied(spark):
     lake = Lake.fresh(spark)
     table = spark.createDataFrame([(1, 2020), (2, 2021), (3, 2022)], "n int, season int")

@@ -302,16 +302,29 @@ def resume_lake_build(spark: SparkSession, source_dir: str, years: tuple[int, in
     return summary
 
 
+def _standing_lake(
+    spark: SparkSession, source_dir: str, root: str | None = None, years: tuple[int, int] = STAGED_YEARS, check: bool = False
+) -> tuple[Lake, DataFrame | None]:
+    """The lake of a landing folder that outlasts changes of its feeds; refreshed if a file changed, or to `check`."""
+    landing, _, _ = _open(spark, source_dir)
+    name = hashlib.sha256(repr((landing.folder, years)).encode()).hexdigest()[:12]
+    lake = Lake(spark, root or f"{session_lake_root(spark)}/standing-{name}")
+    files = fs.fingerprint(spark, [landing.path(n) for n in [*LAKE_INPUTS, *feeds.CHARTING_BOUNDS]])
+    current = f"{files}-{code_digest()}"
+    if not check and lake.is_complete(current):
+        return lake, None
+    summary = lake_build.refresh_lake(landing, lake, *years)
+    lake.mark_complete(current)
+    return lake, summary
+
+
 def refresh_lake(spark: SparkSession, source_dir: str, root: str | None = None, years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
     """Bring the standing lake of a landing folder up to date: one row per curated table, rebuilt or not.
 
     Feeds are staged only if their rows changed, and only tables that these reach are made anew. The first run
     builds the lake, charted feeds included. `root` is the lake's folder, by default one per landing folder.
     """
-    landing, _, _ = _open(spark, source_dir)
-    name = hashlib.sha256(landing.folder.encode()).hexdigest()[:12]
-    lake = Lake(spark, root or f"{session_lake_root(spark)}/standing-{name}")
-    return lake_build.refresh_lake(landing, lake, *years)
+    return _standing_lake(spark, source_dir, root, years, check=True)[1]
 
 
 # ---- vocabularies -----------------------------------------------------------------------------
@@ -675,27 +688,9 @@ DEFAULT_SQL = (
 
 
 def query_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL, args: list | dict | None = ("QB",)) -> DataFrame:
-    """A caller's read-only SQL with bound parameters over views of the lake tables and raw feeds."""
-    landing, t, _ = _open(spark, source_dir)
-    for feed in ["rosters", "snap_counts", "weekly_stats", "injury_reports", "draft_picks", "player_contracts",
-                 "schedules", "franchises", "team_statistics"]:
-        if landing.exists(feed):
-            landing.read(feed).createOrReplaceTempView(feed)
-    t.master_players.createOrReplaceTempView("master_players")
-    t.master_teams.createOrReplaceTempView("master_teams")
-    t.master_games.createOrReplaceTempView("master_games")
-    t.players.createOrReplaceTempView("players")
-    t.team_stats.createOrReplaceTempView("team_stats")
-    # The feature tables are lazy plans too: one costs nothing unless the query names it.
-    for name, needs, build in [
-        ("player_athletic_profiles", ["combine_exports", "rosters"], lambda: t.athletic),
-        ("player_production_profiles", ["snap_counts", "weekly_stats", "rosters"], lambda: t.production),
-        ("player_durability_profiles", ["rosters", "injury_reports", "snap_counts"], lambda: t.durability),
-        ("draft_value_history", ["draft_picks", "rosters"], lambda: t.draft_value),
-    ]:
-        if name in sql and all(landing.exists(feed) for feed in needs):
-            build().createOrReplaceTempView(name)
-    return views.query_sql(spark, sql, list(args) if isinstance(args, tuple) else args)
+    """A caller's read-only SQL with bound parameters over every table of the standing lake, which is refreshed first."""
+    lake, _ = _standing_lake(spark, source_dir)
+    return views.query_sql(spark, sql, list(args) if isinstance(args, tuple) else args, lake)
 
 
 # ---- one player's records ---------------------------------------------------------------------

@@ -10,6 +10,10 @@ length of b, the substrings that could equal each segment. An equi-join on (text
 segment number) yields every qualifying pair, and only candidates are scored. Lengths are pruned
 first: a score of t needs 200 * min(len) >= t * (len(a) + len(b)).
 
+A segment that many index names have ("john") would pair all of them with every probe that has it. Such common
+segments need another match: what surrounds the segment in a and in b is still at most k insertions and
+deletions apart, so it is cut and matched the same way, and only names that agree in both are paired.
+
 When k + 1 exceeds len(b) (thresholds below about 67) segments would be empty, so those lengths
 use a prefix filter instead: a qualifying pair shares at least m = ceil(t * (len(a) + len(b)) / 200)
 characters counted with multiplicity (the LCS is a common sub-multiset), so with every string's
@@ -96,8 +100,60 @@ def _prefix_candidates(a_side: DataFrame, b_side: DataFrame, t: int) -> DataFram
     return left.join(right, "token").where(F.length("b").between(lo, hi)).select("a", "b").distinct()
 
 
-def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90) -> DataFrame:
-    """All (a, b, lcs, score) with score(a, b) >= threshold.
+def _shifts(la: Column, lb: Column, start: Column, size: Column, room: Column, t: int) -> Column:
+    """Where a segment that lies intact in both strings can begin in the probe, which has `room` characters.
+
+    A segment shifted by s costs at least |s| edits before it and |delta - s| after it, where delta = la - lb;
+    the pair allows at most floor((la + lb)(100 - t) / 100) edits.
+    """
+    delta = la - lb
+    budget = F.floor((la + lb) * F.lit(100 - t) / F.lit(100)).cast("int")
+    half = F.floor((budget - F.abs(delta)) / 2).cast("int")
+    first = F.greatest(F.lit(0), start + F.least(F.lit(0), delta) - half)
+    last = F.least(room - size, start + F.greatest(F.lit(0), delta) + half)
+    return F.when(F.abs(delta) <= budget, _seq(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def segment_candidates(probes: DataFrame, index: DataFrame, t: int, most: int, matches: int = 3) -> DataFrame:
+    """(a, b) pairs that share a segment which at most `most` index names have, or else up to `matches` segments.
+
+    `probes` has a, its length la, and the length lb and edits k of partners; `index` has b, lb and k. The key of
+    a name grows by one matched segment per step, and `rest` is what surrounds these.
+    """
+    def cut(side: DataFrame) -> DataFrame:
+        pieces = side.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("k"))))
+        start, size = _segment(F.col("left"), F.col("k"), F.col("i"))
+        return pieces.withColumns({"start": start, "size": size})
+
+    def matched(side: DataFrame) -> DataFrame:
+        """Move the segment at `start` from the rest to the key."""
+        segment = F.substring(F.col("rest"), F.col("start") + 1, F.col("size"))
+        rest = F.concat(F.substring(F.col("rest"), F.lit(1), F.col("start")), F.substring(F.col("rest"), F.col("start") + F.col("size") + 1, F.length("rest")))
+        return side.withColumns({
+            "key": F.array_append("key", F.concat_ws(":", F.col("i").cast("string"), segment)), "rest": rest, "left": F.col("left") - F.col("size"),
+        })
+
+    begin = {"left": F.col("lb"), "key": F.array(F.col("lb").cast("string"))}
+    left, right = probes.withColumns({**begin, "rest": F.col("a")}), index.withColumns({**begin, "rest": F.col("b")})
+    found = None
+    for step in range(matches):
+        right = matched(cut(right)).select("b", "lb", "k", "left", "key", "rest")
+        left = cut(left)
+        shifts = _shifts(F.col("la"), F.col("lb"), F.col("start"), F.col("size"), F.length("rest"), t)
+        left = matched(left.withColumn("start", F.explode(shifts))).select("a", "la", "lb", "k", "left", "key", "rest")
+        if step < matches - 1:
+            common = right.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
+            marked = left.join(common, "key", "left")
+            pairs = marked.where("n IS NULL").join(right.select("b", "key"), "key").select("a", "b")
+            left, right = marked.where("n IS NOT NULL").drop("n"), right.join(common, "key", "left_semi")
+        else:
+            pairs = left.join(right.select("b", "key"), "key").select("a", "b")
+        found = pairs if found is None else found.unionByName(pairs)
+    return found
+
+
+def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90, most: int = 50) -> DataFrame:
+    """All (a, b, lcs, score) with score(a, b) >= threshold; see :func:`segment_candidates` for `most`.
 
     `probe` has a string column `a`, `index` a string column `b`; both are made distinct here.
     The test is done in integers: 200 * LCS >= t * (len(a) + len(b)).
@@ -111,12 +167,6 @@ def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90) -> Da
     blocked_b = b_side.where(F.col("k") + 1 <= F.col("lb"))
     banded_b = b_side.where(F.col("k") + 1 > F.col("lb"))
 
-    segments = (
-        blocked_b.select("b", "lb", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("j"))
-    )
-    s_start, s_size = _segment(F.col("lb"), F.col("k"), F.col("j"))
-    segments = segments.select("b", "lb", "j", F.substring(F.col("b"), s_start + 1, s_size).alias("seg"))
-
     a_len = a_side.withColumn("la", F.length("a").cast("int"))
     lo, hi = length_band(F.col("la"), t)
     probes = a_len.select("a", "la", F.explode(_seq(lo, hi)).alias("lb"))
@@ -124,22 +174,7 @@ def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90) -> Da
     blocked_probes = probes.where(F.col("k") + 1 <= F.col("lb"))
     banded_probes = probes.where(F.col("k") + 1 > F.col("lb"))
 
-    per_segment = blocked_probes.select("a", "la", "lb", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("j"))
-    p_start, p_size = _segment(F.col("lb"), F.col("k"), F.col("j"))
-    per_segment = per_segment.select("a", "la", "lb", "j", p_start.alias("p"), p_size.alias("L"))
-    # A surviving segment shifted by s costs at least |s| edits before it and |delta - s| after it,
-    # where delta = la - lb; the pair allows at most K = floor((la + lb)(100 - t) / 100) edits.
-    delta = F.col("la") - F.col("lb")
-    budget = F.floor((F.col("la") + F.col("lb")) * F.lit(100 - t) / F.lit(100)).cast("int")
-    half = F.floor((budget - F.abs(delta)) / 2).cast("int")
-    q_lo = F.greatest(F.lit(0), F.col("p") + F.least(F.lit(0), delta) - half)
-    q_hi = F.least(F.col("la") - F.col("L"), F.col("p") + F.greatest(F.lit(0), delta) + half)
-    substrings = per_segment.where(F.abs(delta) <= budget).select(
-        "a", "lb", "j", "L", F.explode(_seq(q_lo, q_hi)).alias("q")
-    )
-    substrings = substrings.select("a", "lb", "j", F.substring(F.col("a"), F.col("q") + 1, F.col("L")).alias("seg"))
-
-    blocked = substrings.join(segments, ["seg", "lb", "j"]).select("a", "b")
+    blocked = segment_candidates(blocked_probes, blocked_b, t, most)
     prefixed = _prefix_candidates(banded_probes.select("a").distinct(), banded_b.select("b"), t)
     candidates = blocked.unionByName(prefixed).distinct()
     # The score runs in Python: spread the candidates over enough tasks to keep every core busy.

@@ -3,7 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from huddle.functions.lcs import lcs_length, lcs_lengths
-from huddle.operators.similarity import similar_pairs
+from huddle.operators import similarity
+from huddle.operators.similarity import segment_candidates, similar_pairs
 
 
 def dp_lcs(a, b):
@@ -83,3 +84,32 @@ def test_low_thresholds_and_odd_strings_equal_brute_force(spark):
             t,
         )
         assert {(r.a, r.b) for r in got.collect()} == expected, t
+
+
+def test_common_segments_need_another_match(spark):
+    rng = random.Random(5)
+    left = sorted({f"{x} johnson" for x in _names(rng, 60)} | set(_names(rng, 30)))
+    right = sorted({f"{x} johnson" for x in _names(rng, 60)} | {f"johnson {x}" for x in _names(rng, 30)})
+    probe = spark.createDataFrame([(x,) for x in left], "a string")
+    index = spark.createDataFrame([(x,) for x in right], "b string")
+    expected = {(a, b) for a in left for b in right if 200 * dp_lcs(a, b) >= 90 * (len(a) + len(b))}
+    for most in (0, 5):
+        assert {(r.a, r.b) for r in similar_pairs(probe, index, 90, most).collect()} == expected, most
+
+
+def test_names_with_a_common_part_are_not_all_paired(spark, monkeypatch):
+    """A thousand names that share a surname: a plain segment join pairs all of them with each other."""
+    candidates = {}
+
+    def counted(probes, index, t, most):
+        pairs = segment_candidates(probes, index, t, most).distinct()
+        candidates[most] = pairs.count()
+        return pairs
+
+    monkeypatch.setattr(similarity, "segment_candidates", counted)
+    rng = random.Random(9)
+    names = ["".join(rng.choices("abcdefghijklmnoprstuvwyz", k=9)) + " johnson" for _ in range(1000)]
+    df = spark.createDataFrame([(x,) for x in names], "a string")
+    for most in (50, 10**6):
+        assert similar_pairs(df, df.withColumnRenamed("a", "b"), 90, most).count() >= 1000
+    assert candidates[50] < candidates[10**6] / 10

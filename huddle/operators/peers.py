@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.operators.joins import lookup_join
+from huddle.sources.lake import cut_lineage
 
 
 def finite(c) -> Column:
@@ -74,11 +75,22 @@ def ratio_to_group_mean(
     )
 
 
+def value_ranges(counts: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Add `__range`, the number of the range of (group, value) that a row lies in.
+
+    Ranges hold about the same number of rows, so a large group is cut into many. They are stored, since two
+    later steps have to see the same ones.
+    """
+    ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(counts.repartitionByRange(ranges, *groups, value).withColumn("__range", F.spark_partition_id()))
+
+
 def group_percentile(df: DataFrame, value: str, groups: list[str], out: str) -> DataFrame:
     """100 * (average 1-based ascending rank of the tied values) / (non-null count of the group).
 
     Rows are first reduced to one row per (group, value) with its multiplicity, so repeated
-    values -- however hot -- cost one row; ranks are running sums over those counts.
+    values -- however hot -- cost one row. These are counted per value range; a rank is the running
+    sum within the range plus what lies in the lower ranges of the group.
     """
     x = finite(value)
     counts = (
@@ -86,14 +98,16 @@ def group_percentile(df: DataFrame, value: str, groups: list[str], out: str) ->
         .groupBy(*groups, x.alias("__pv"))
         .agg(F.count(F.lit(1)).alias("__pc"))
     )
-    ordered = Window.partitionBy(*groups).orderBy("__pv").rowsBetween(Window.unboundedPreceding, -1)
+    counts = value_ranges(counts, groups, "__pv")
     whole = Window.partitionBy(*groups)
-    below = F.coalesce(F.sum("__pc").over(ordered), F.lit(0))
-    ranks = counts.select(
-        *groups,
-        "__pv",
-        (F.lit(100.0) * (below + (F.col("__pc") + 1) / 2.0) / F.sum("__pc").over(whole)).alias(out),
+    lower = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*groups, "__range").agg(F.sum("__pc").alias("__n")).select(
+        *groups, "__range", F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__lower"), F.sum("__n").over(whole).alias("__all")
     )
+    within = Window.partitionBy(*groups, "__range").orderBy("__pv").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("__below", F.coalesce(F.sum("__pc").over(within), F.lit(0))).join(ranges, [*groups, "__range"])
+    below = F.col("__lower") + F.col("__below")
+    ranks = ranked.select(*groups, "__pv", (F.lit(100.0) * (below + (F.col("__pc") + 1) / 2.0) / F.col("__all")).alias(out))
     keyed = df.withColumn("__pv", x)
     joined = lookup_join(keyed, ranks, groups + ["__pv"], "left")
     return joined.select(*[F.col(c) for c in df.columns], out)

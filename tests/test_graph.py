@@ -1,6 +1,9 @@
 import os
+import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from huddle import jobs
 from huddle.plans import graph as graphs
 from huddle.plans import traversal
@@ -102,3 +105,32 @@ def test_quarantine_and_known_snaps_make_up_the_feed(spark, data_dir):
         "player_id IS NOT NULL"
     ).count()
     assert quarantined.where("reason = 'player'").count() == unknown_player
+
+
+def test_two_sided_search_equals_a_plain_one(spark):
+    r = random.Random(4)
+    ids = [f"V:{i}" for i in range(60)]
+    links = [tuple(r.sample(ids, 2)) for _ in range(70)] + [("V:0", "V:0")]
+    # Two vertices are called "x" and three "y", so six pairs are searched at once.
+    names = {"V:0": "x", "V:1": "x", "V:7": "y", "V:8": "y", "V:9": "y"}
+    vs = spark.createDataFrame([(i, "V", i[2:], {"player_name": names.get(i, "")}) for i in ids], "id string, label string, key string, props map<string,string>")
+    es = spark.createDataFrame(links, "src string, dst string")
+    for most in (6, 3):
+        expected = {(a, b): d for a in ("V:0", "V:1") for b in ("V:7", "V:8", "V:9") if (d := _bfs(links, a).get(b, 99)) <= most}
+        rows = traversal.shortest_path(vs, es, "x", "y", most).collect()
+        assert {(f"V:{row.from_key}", f"V:{row.to_key}"): row.hops for row in rows} == expected
+        both = set(links) | {(b, a) for a, b in links}
+        for row in rows:
+            path = [f"{v.label}:{v.key}" for v in row.path]
+            assert len(path) == row.hops + 1 and all(step in both for step in zip(path, path[1:]))
+
+
+def test_edges_of_a_hub_are_spread(spark):
+    edges = spark.range(4000).selectExpr("'Season:2020' AS src", "concat('Player:', id) AS dst")
+    frontier = spark.createDataFrame([("Season:2020",)], "node string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        reached = traversal.steps_from(edges, frontier, max_rows=0).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(row["count"] for row in reached) == 4000 and max(row["count"] for row in reached) < 2500

@@ -1,10 +1,11 @@
 import math
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
 from huddle.operators import features
-from huddle.operators.peers import group_percentile, group_zscores
+from huddle.operators.peers import group_percentile, group_zscores, value_ranges
 
 
 def test_zscore_examples(spark):
@@ -107,3 +108,16 @@ def test_production_outer_join(spark):
     p3 = got["p3"]
     assert p3.position == "UNK" and p3.snap_share is None and p3.games_with_snaps is None and p3.total_epa == 0.0
     assert math.isclose(p3.epa_per_game, 0.0)
+
+
+def test_ranks_of_one_large_group_are_computed_in_ranges(spark):
+    rows = [("all", float(i * i % 3001)) for i in range(6000)] + [("few", 1.0), ("few", None), (None, 2.0), ("few", 1.0), ("few", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    values = sorted(x for g, x in rows if g == "all")
+    expected = {x: 100 * (bisect_left(values, x) + bisect_right(values, x) + 1) / 2 / len(values) for x in set(values)}
+    got = group_percentile(df, "x", ["g"], "pct").collect()
+    assert len(got) == len(rows)
+    assert all(abs(r.pct - expected[r.x]) < 1e-9 for r in got if r.g == "all")
+    assert sorted((r.pct for r in got if r.g != "all"), key=str) == [75.0, 75.0, None, None, None]
+    ranges = value_ranges(df.where("g = 'all'").distinct(), ["g"], "x").groupBy("__range").count().collect()
+    assert len(ranges) > 1 and max(r["count"] for r in ranges) < len(expected) / 2

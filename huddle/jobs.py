@@ -68,7 +68,7 @@ _STAGED_COMBINE_SQL = r"""
 combine_rows AS (
     SELECT export_id, unnest(regexp_extract_all(
         CASE WHEN regexp_matches(tbl, '(?is)<tbody\b')
-             THEN regexp_extract(tbl, '(?is)<tbody\b[^>]*>(.*?)</tbody\s*>', 1)
+             THEN array_to_string(regexp_extract_all(tbl, '(?is)<tbody\b[^>]*>(.*?)</tbody\s*>', 1), '')
              ELSE regexp_replace(tbl, '(?is)<thead\b.*?</thead\s*>', '', 'g') END,
         '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1)) AS tr
     FROM (SELECT export_id,
@@ -856,9 +856,11 @@ SELECT * EXCLUDE (pff_id, yahoo_id) FROM rosters WHERE season BETWEEN 2010 AND 2
 def drop_columns(spark: SparkSession, source_dir: str, dataset: str = "rosters",
                  columns: tuple[str, ...] = ("pff_id", "yahoo_id"),
                  years: tuple[int, int] = STAGED_YEARS) -> DataFrame:
-    """Remove columns from a staged dataset (unknown names are an error); rewrites it atomically."""
+    """Remove columns from a staged dataset (unknown names are an error); the remaining ones are listed in the lake's reports."""
     lake, df = _staged(spark, source_dir, dataset, years)
-    return lake.write(cleaning.drop_columns(df, list(columns)), STAGED, dataset)
+    kept = lake.write(cleaning.drop_columns(df, list(columns)), STAGED, dataset)
+    lake.report(spark.createDataFrame(kept.dtypes, "column_name string, data_type string"), f"{dataset}-drop_columns")
+    return kept
 
 
 def _clean(spark, source_dir, dataset, years, fn, *args):

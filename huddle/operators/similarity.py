@@ -24,6 +24,8 @@ the candidates are a superset of the matches, and rare tokens keep them few.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,23 +138,23 @@ def segment_candidates(probes: DataFrame, index: DataFrame, t: int, most: int, m
     begin = {"left": F.col("lb"), "key": F.array(F.col("lb").cast("string"))}
     left, right = probes.withColumns({**begin, "rest": F.col("a")}), index.withColumns({**begin, "rest": F.col("b")})
     found = None
-    for step in range(matches):
+    for step in count():
         right = matched(cut(right)).select("b", "lb", "k", "left", "key", "rest")
         left = cut(left)
         shifts = _shifts(F.col("la"), F.col("lb"), F.col("start"), F.col("size"), F.length("rest"), t)
         left = matched(left.withColumn("start", F.explode(shifts))).select("a", "la", "lb", "k", "left", "key", "rest")
-        if step < matches - 1:
-            common = right.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
+        common = right.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
+        if step < matches - 1 and not common.isEmpty():
             marked = left.join(common, "key", "left")
             pairs = marked.where("n IS NULL").join(right.select("b", "key"), "key").select("a", "b")
             left, right = marked.where("n IS NOT NULL").drop("n"), right.join(common, "key", "left_semi")
         else:
             pairs = left.join(right.select("b", "key"), "key").select("a", "b")
+            return pairs if found is None else found.unionByName(pairs)
         found = pairs if found is None else found.unionByName(pairs)
-    return found
 
 
-def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90, most: int = 50) -> DataFrame:
+def similar_pairs(probe: DataFrame, index: DataFrame, threshold: int = 90, most: int = 1000) -> DataFrame:
     """All (a, b, lcs, score) with score(a, b) >= threshold; see :func:`segment_candidates` for `most`.
 
     `probe` has a string column `a`, `index` a string column `b`; both are made distinct here.

@@ -1,18 +1,16 @@
 """Staging of HTML table exports (spreadsheet-named HTML files, one <table> per document).
 
-Rows and cells are cut out with regular expressions on the JVM side, one document per row of the
-input, so the work spreads over as many tasks as there are export files. Only HTML entity
-decoding runs in Python, as an Arrow-batched helper over the cell arrays.
+Rows and cells are cut out and decoded with Spark's own expressions, one document per row of the
+input, so the work spreads over as many tasks as there are export files.
 """
 
 from __future__ import annotations
 
-import html
+import json
+from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from huddle.functions.parsing import draft_parts, height_inches, to_double
 from huddle.functions.text import squish
@@ -26,49 +24,55 @@ _TAG = r"(?s)<[^>]*>"
 _COMMENT = r"(?s)<!--.*?-->"
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def unescape_cells(cells: pd.Series) -> pd.Series:
-    """Decode HTML entities (&amp;, &#233; ...) in every cell of each row's cell array."""
-    def one(arr):
-        if arr is None:
-            return None
-        return [None if c is None else (html.unescape(c) if "&" in c else c) for c in arr]
+_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
-    return cells.map(one)
+
+def decode_references(text: Column) -> Column:
+    """Replace character references by their characters: names (&amp;) and numbers (&#233;, &#xE9;), each with its semicolon.
+
+    Unknown names and numbers that are no character stay as written.
+    """
+    named = F.from_json(F.lit(json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})), "map<string,string>")
+
+    def decoded(part: Column, i: Column) -> Column:
+        name = F.regexp_extract(part, _REFERENCE, 1)
+        code = F.when(name.rlike("^#[0-9]"), F.substring(name, 2, 7).cast("int")).when(
+            name.startswith("#"), F.conv(F.substring(name, 3, 6), 16, 10).cast("int")
+        )
+        is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        number = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        char = F.when(name.startswith("#"), number).when(name != "", F.try_element_at(named, name))
+        rest = F.substr(part, F.length(name) + 2)
+        return F.when(i == 0, part).otherwise(F.coalesce(F.concat(char, rest), F.concat(F.lit("&"), part)))
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "&"), decoded), "")).otherwise(text)
 
 
 def table_rows(html_col: Column) -> Column:
-    """Array of the body rows (inner HTML of each <tr>) of the first <table> of a document."""
+    """Array of the body rows (inner HTML of each <tr>, of every <tbody>) of the first <table> of a document."""
     doc = F.regexp_replace(html_col, _COMMENT, "")
     table = F.regexp_extract(doc, _TABLE, 0)
-    body = F.when(F.regexp_like(table, F.lit(r"(?is)<tbody\b")), F.regexp_extract(table, _TBODY, 1)).otherwise(
+    body = F.when(F.regexp_like(table, F.lit(r"(?is)<tbody\b")), F.array_join(F.regexp_extract_all(table, F.lit(_TBODY), 1), "")).otherwise(
         F.regexp_replace(table, _THEAD, "")
     )
     return F.regexp_extract_all(body, F.lit(_ROW), 1)
 
 
 def row_cells(row_col: Column) -> Column:
-    """Array of cell texts of one row: tags removed, white space squeezed; empty cells null."""
-    raw = F.regexp_extract_all(row_col, F.lit(_CELL), 1)
-    text = F.transform(raw, lambda c: F.regexp_replace(c, _TAG, ""))
-    return text
+    """Array of cell texts of one row: tags removed, references decoded, white space squeezed; empty cells null."""
+
+    def cleaned(cell: Column) -> Column:
+        text = squish(decode_references(F.regexp_replace(cell, _TAG, "")))
+        return F.when(text != "", text)
+
+    return F.transform(F.regexp_extract_all(row_col, F.lit(_CELL), 1), cleaned)
 
 
 def explode_table(exports: DataFrame, html_column: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row per body row of each document: the kept columns, the row number and the cleaned cells."""
     keep = keep or []
     rows = exports.select(*keep, F.posexplode(table_rows(F.col(html_column))).alias("row_number", "tr"))
-    cells = rows.select(*keep, "row_number", unescape_cells(row_cells(F.col("tr"))).alias("cells"))
-    cleaned = F.transform(
-        F.col("cells"), lambda c: F.when(squish(c) != "", squish(c))
-    )
-    return cells.select(*keep, "row_number", cleaned.alias("cells"))
-
-
-COMBINE_HEADERS = [
-    "Player", "Pos", "School", "College", "Ht", "Wt", "40yd",
-    "Vertical", "Bench", "Broad Jump", "3Cone", "Shuttle", "Drafted (tm/rnd/yr)",
-]
+    return rows.select(*keep, "row_number", row_cells(F.col("tr")).alias("cells"))
 
 
 def stage_combine(exports: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import html
+
 from pyspark.sql import functions as F
 
 from huddle.functions.parsing import draft_parts, height_inches, to_double
@@ -90,3 +92,16 @@ def test_html_staging(spark):
     assert a.vertical_in is None and a.bench_reps is None and a.forty_yard == 4.41
     assert (a.draft_team, a.draft_round, a.draft_pick, a.draft_year) == ("Harbor Gulls", "2nd", 40, 2019)
     assert b.school is None and b.height_in is None and b.draft_team is None and b.shuttle == 4.2
+
+
+def test_character_references_and_several_bodies(spark):
+    from huddle.sources.html_tables import decode_references, explode_table
+
+    texts = ["A&amp;M", "&lt;b&gt; &quot;x&quot; &#39;", "Jos&eacute; &#233;&#xE9;&#x1F600;", "AT&T; &nosuch; &;", "&amp;lt;", "a & b", "&#55296; &#0;", "&NotEqualTilde;", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(decode_references(F.col("t"))).collect()]
+    assert got[:6] == [html.unescape(t) for t in texts[:6]] and got[6:] == ["&#55296; &#0;", "≂̸", "", None]
+    page = "<table><thead><tr><th>h</th></tr></thead><tbody><tr><td>1 &amp; 2</td></tr></tbody><tbody><tr><th> </th><td><b>3</b></td></tr></tbody></table>"
+    rows = explode_table(spark.createDataFrame([(page,)], "html string")).orderBy("row_number").collect()
+    assert [r.cells for r in rows] == [["1 & 2"], [None, "3"]]
+    assert "Python" not in explode_table(spark.createDataFrame([(page,)], "html string"))._jdf.queryExecution().toString()

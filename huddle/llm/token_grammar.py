@@ -18,7 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,9 @@ SHARD_SCHEMA = (
 def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace pairs that occur at least `least` times. `ends`: where the documents end; no pair crosses an end.
 
-    Each round takes the pairs within about a quarter of the most frequent one; the last is the one that
-    takes all remaining frequent pairs and gains under a hundredth. Counting by hashed slots first leaves
-    only pairs in full slots to be sorted. Returns the rules (n, 2), the remaining symbols and the
-    documents' ends in symbols.
+    Each round takes the pairs within about a quarter of the most frequent one, until none is left that occurs
+    often enough. Counting by hashed slots first leaves only pairs in full slots to be sorted. Returns the rules
+    (n, 2), the remaining symbols and the documents' ends in symbols.
     """
     symbols, ends = ids.astype(np.uint32), ends.astype(np.int64)
     rules, highest = np.empty((0, 2), np.uint32), 1 << 40
@@ -67,7 +66,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 12) -> t
             ends = ends - np.searchsorted(hit, ends)
             new = values[frequent]
             rules = np.concatenate((rules, np.stack((new >> np.uint64(32), new & np.uint64(2**32 - 1)), 1).astype(np.uint32)))
-        if threshold == least and len(hit) * 100 < len(symbols):
+        elif threshold == least:
             break
     return rules, symbols, ends
 
@@ -160,7 +159,7 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words, known = [self.cut(text) for text in texts], self.known
         firsts = self._ids([x.pop(0) for x in words])  # no space before them
-        new = list(set().union(*words).difference(known))
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
         if new:
             ids = self._ids([" ".join(["", *new])])[0]
             stops = 4 + 4 * np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(word.encode()) + 1 for word in new]))

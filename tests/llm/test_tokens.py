@@ -97,3 +97,10 @@ def test_token_shards(spark, tmp_path):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert got[doc_id] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_no_frequent_pair_is_left():
+    ids = (np.random.default_rng(1).zipf(1.3, 100_000) % 5000).astype(np.uint32)
+    _, symbols, ends = token_grammar.compress(ids, np.array([30_000, 100_000]), 5000)
+    pairs = np.delete(np.stack((symbols[:-1], symbols[1:]), 1), ends[0] - 1, 0)  # none crosses the end of a document
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < 12

@@ -6,7 +6,7 @@ sequence, so any range of ids can be decoded without the ids before it.
 
 A dataset is a Parquet table with one row per shard:
 
-- part, shard: order of the shards; doc_ids, symbol_ends, token_ends: per document of the shard its id and
+- part, shard, start: order of the shards, and how many ids of the part come before; doc_ids, symbol_ends, token_ends: per document of the shard its id and
   where it ends, in symbols and in ids
 - rules, lengths, symbols: little-endian unsigned 32-bit integers; symbol `base + i` is rule i
 """
@@ -14,23 +14,28 @@ A dataset is a Parquet table with one row per shard:
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse, islice
+from itertools import compress as chosen
+from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARD_SCHEMA = (
     "part int, shard int, base long, n_tokens long, doc_ids array<long>, symbol_ends array<long>, "
-    "token_ends array<long>, rules binary, lengths binary, symbols binary"
+    "token_ends array<long>, rules binary, lengths binary, symbols binary, start long"
 )
 
+# Blank characters beyond ASCII, as numbers made of their UTF-8 bytes, and the first bytes of these.
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(128, 0x3001) if chr(c).isspace()]
+WIDE_SPACE_LEADS = sorted({chr(c).encode()[0] for c in range(128, 0x3001) if chr(c).isspace()})
+
 
 def compress(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace pairs that occur at least `least` times. `ends`: where the documents end; no pair crosses an end.
@@ -131,15 +136,37 @@ class ShardReader:
         return self.expand(self.symbols[a:b])[skip : skip + stop - start]
 
 
+def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where to cut texts, joined as UTF-8 in `data` and ending at `ends`, so that no token reaches over a cut.
+
+    A byte-level tokenizer takes a run of letters with a space before it, and all but the last of several spaces.
+    So a cut is safe before a space that something visible follows, after a letter that none follows, and between a
+    single line break and a letter.
+    """
+    padded = np.append(data, np.zeros(3, np.uint8))
+    ascii_letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+    letter = ascii_letter.copy()  # or the end of a Latin-1 one: C3 80 to C3 BF but for the signs × and ÷
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    visible = padded[1:-2] > 32
+    wide = np.flatnonzero((data == 32) & np.isin(padded[1:-2], WIDE_SPACE_LEADS))
+    after = padded[wide + 1].astype(np.int64) << 16 | padded[wide + 2].astype(np.int64) << 8 | padded[wide + 3]
+    visible[wide] = ~(np.isin(after, WIDE_SPACES) | np.isin(after >> 8, WIDE_SPACES))
+    visible[ends[ends > 0] - 1] = False
+    start = np.zeros(len(data) + 1, bool)
+    start[:-1] = (data == 32) & visible
+    start[1:-1] |= letter[:-1] & (data[1:] < 128) & ~ascii_letter[1:]
+    start[2:-1] |= ascii_letter[2:] & (data[1:-1] == 10) & (data[:-2] > 32) & (data[:-2] < 127)
+    start[0] = True
+    start[ends] = True
+    return np.flatnonzero(start[:-1])
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer; words met before are not encoded again.
 
-    No token reaches over the front of a space that a word follows, so texts are cut there. Ids of a word are those of
-    the word with its space; new words are encoded together and told apart by the bytes that tokens stand for.
+    New words are encoded together, one a line, and told apart by the bytes that tokens stand for.
     """
 
-    cut = re.compile(r" (?=\S)").split
-
     def __init__(self, path: str, most_known: int = 700_000, longest_known: int = 100):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -149,31 +176,66 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character per byte
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.most_known, self.longest_known = most_known, longest_known
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        words, known = [self.cut(text) for text in texts], self.known
-        firsts = self._ids([x.pop(0) for x in words])  # no space before them
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        texts = [word.decode() for word in new]
+        alone = [text[1:] != text[1:].strip() or text[:1].isspace() and text[:1] != " " or text == " " for text in texts]
+        apart = list(chosen(texts, alone))
+        self.known.update(zip(chosen(new, alone), self._ids(apart)))
+        lines = [word for word, by_itself in zip(new, alone) if not by_itself]
+        if lines:
+            packed = self._ids([b"\n".join(lines).decode()])[0]
+            stops = np.cumsum([len(word) + 1 for word in lines])
+            starts = stops - [len(word) + 1 for word in lines]
+            reached = np.cumsum(self.n_bytes[np.frombuffer(packed, "<u4")])
+            first = 4 * np.searchsorted(reached, starts, "right")
+            last = 4 * np.searchsorted(reached, stops - 1) + 4
+            for word, a, b in zip(lines, first.tolist(), last.tolist()):
+                self.known[word] = packed[a:b]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (strings without nulls) in one array, and where each text ends in it."""
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        ends = (offsets[1:] - offsets[0]).astype(np.int64)
+        if not len(ends) or not ends[-1]:
+            return np.empty(0, np.uint32), ends
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        starts = word_starts(data, ends)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+        distinct, known = words.dictionary.to_pylist(), self.known
+        new = list(filterfalse(known.__contains__, distinct))
         if new:
-            ids = self._ids([" ".join(["", *new])])[0]
-            stops = 4 + 4 * np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(word.encode()) + 1 for word in new]))
-            packed, start = ids.tobytes(), 0
-            for word, stop in zip(new, stops.tolist()):
-                known[word], start = packed[start:stop], stop
-        out = [first.tobytes() + b"".join(map(known.__getitem__, x)) for first, x in zip(firsts, words)]
+            self._learn(new)
+        packed = list(map(self.known.__getitem__, distinct))
+        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        table, first, kind = np.frombuffer(b"".join(packed), "<u4"), np.cumsum(counts) - counts, words.indices.to_numpy()
+        reached = np.cumsum(counts[kind])
+        source = np.repeat(first[kind] - reached + counts[kind], counts[kind])
+        source += np.arange(len(source))
         for word in new:
             if len(word) > self.longest_known:
                 del known[word]
         if len(known) > self.most_known:
             # Words met first are the frequent ones.
             self.known = dict(islice(known.items(), self.most_known // 2))
-        return out
+        return table[source], np.append(0, reached)[np.searchsorted(starts, ends)]
+
+
+def text_blocks(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """Cut a column of texts into blocks of about `size` bytes; nulls become empty texts."""
+    texts = pc.fill_null(texts, "")
+    reached = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(reached, (reached[at - 1] if at else 0) + size, "right")))
+        yield texts.slice(at, stop - at)
+        at = stop
 
 
 @lru_cache(1)
@@ -194,32 +256,32 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(SparkFiles.get(name))
         base = max(len(encoder.n_bytes), end_id + 1)
-        end, part, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
+        end, part, shard = np.array([end_id], "<u4"), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
-        texts: list[bytes] = []
-        size = 0
+        texts: list[np.ndarray] = []
+        size = before = 0
 
         def packed() -> pa.RecordBatch:
-            ends = np.cumsum([len(x) // 4 for x in texts])
-            rules, symbols, symbol_ends = compress(np.frombuffer(b"".join(texts), "<u4"), ends, base)
+            ends = np.cumsum([len(x) + 1 for x in texts])
+            ids = np.concatenate([x for text in texts for x in (text, end)])
+            rules, symbols, symbol_ends = compress(ids, ends, base)
             row = [part, shard, base, int(ends[-1]), doc_ids, symbol_ends, ends, rules.astype("<u4").tobytes(),
-                   expansion_lengths(rules, base).astype("<u4").tobytes(), symbols.astype("<u4").tobytes()]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, *[pa.binary()] * 3]
-            names = ["part", "shard", "base", "n_tokens", "doc_ids", "symbol_ends", "token_ends", "rules", "lengths", "symbols"]
+                   expansion_lengths(rules, base).astype("<u4").tobytes(), symbols.astype("<u4").tobytes(), before]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, *[pa.binary()] * 3, pa.int64()]
+            names = ["part", "shard", "base", "n_tokens", "doc_ids", "symbol_ends", "token_ends", "rules", "lengths", "symbols", "start"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                encoded = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoded):
-                    ids += end
-                    if texts and size + len(ids) // 4 > shard_tokens:
+            ids_of_rows = iter(batch.column(0).to_pylist())
+            for block in text_blocks(batch.column(1)):
+                ids, ends = encoder.encode(block)
+                for text, doc_id in zip(np.split(ids, ends[:-1]), ids_of_rows):
+                    if texts and size + len(text) + 1 > shard_tokens:
                         yield packed()
-                        shard, doc_ids, texts, size = shard + 1, [], [], 0
+                        shard, doc_ids, texts, before, size = shard + 1, [], [], before + size, 0
                     doc_ids.append(doc_id)
-                    texts.append(ids)
-                    size += len(ids) // 4
+                    texts.append(text)
+                    size += len(text) + 1
         if texts:
             yield packed()
 
@@ -235,16 +297,13 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     before, total = {}, 0
     for part, n in sizes:
         before[part], total = total, total + n
-    within = shards.select("part", "shard", "n_tokens").groupBy("part").agg(
-        F.sort_array(F.collect_list(F.struct("shard", "n_tokens"))).alias("sizes")
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 reader = ShardReader(row["base"], row["rules"], row["lengths"], row["symbols"])
                 ids = reader.expand(reader.symbols).astype("<u4")
-                first = before[row["part"]] + sum(s["n_tokens"] for s in row["sizes"] if s["shard"] < row["shard"])
+                first = before[row["part"]] + row["start"]
                 ends = row["token_ends"]
                 starts = [0, *ends[:-1]]
                 yield pa.RecordBatch.from_arrays([
@@ -254,6 +313,4 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([zlib.crc32(ids[s:e]) for s, e in zip(starts, ends)], pa.int64()),
                 ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return shards.join(F.broadcast(within), "part").select(
-        "part", "shard", "base", "doc_ids", "token_ends", "rules", "lengths", "symbols", "sizes"
-    ).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.select("part", "base", "doc_ids", "token_ends", "rules", "lengths", "symbols", "start").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

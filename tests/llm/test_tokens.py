@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -46,8 +47,9 @@ def test_encoding_by_words_equals_encoding_whole_texts():
     for _ in range(100):
         texts = [odd_text(r) for _ in range(30)] + ["", " ", "   a  b ", "<|endoftext|> <|endoftext|>", "\n \n x"]
         expected = [np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
-        assert by_words.encode(texts) == expected
-    assert by_words.encode([]) == [] and len(by_words.known) <= 200
+        ids, ends = by_words.encode(pa.array(texts))
+        assert [x.tobytes() for x in np.split(ids, ends[:-1])] == expected
+    assert len(by_words.encode(pa.array([], "string"))[0]) == 0 and len(by_words.known) <= 200
 
 
 def test_edits_equal_encoding_anew(encoder):

@@ -1,8 +1,8 @@
 """URL filter by path templates.
 
 Each host's paths form a tree. From the root on, segments that few of the branch's pages share become
-wildcards; sibling branches whose labelled pages are blocked at rates that don't differ statistically are
-merged. A template is rejected if its blocked share, smoothed by those of its host and of all hosts, is high.
+wildcards; from the leaves up, sibling branches whose labelled pages are blocked at rates that don't differ
+statistically are merged. A template is rejected if its blocked share, smoothed by those of its host and of all hosts, is high.
 Rules decide the URLs they fit, and are the labels for the rest.
 """
 
@@ -35,37 +35,56 @@ def decided(rules: list[Rule]) -> Column:
     return found if rules else F.lit(None).cast("struct<rule:string,action:string>")
 
 
-def generalise(paths: DataFrame, depth: int, least_share: float, least_pages: int) -> DataFrame:
-    """Add `template` to distinct rows of host, path and n (pages). Segments below `depth` are one wildcard `**`."""
-    rows = paths.withColumn("segments", F.array_remove(F.split("path", "/"), "")).withColumn("template", F.lit(""))
-    for level in range(depth):
-        segment = F.get("segments", F.lit(level))
-        rows = rows.withColumn("segment", segment)
-        values = stored(rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("of_value")))
-        branches = values.groupBy("host", "template").agg(F.sum("of_value").alias("of_branch"))
-        common = values.join(branches, ["host", "template"]).where(
-            (F.col("of_value") >= least_pages) & (F.col("of_value") >= least_share * F.col("of_branch"))
-        ).select("host", "template", "segment", F.lit(True).alias("common"))
-        rows = rows.join(common, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("common"), F.col("segment")).otherwise("*")))
-        ).drop("common", "segment")
-    deeper = F.when(F.size("segments") > depth, "/**").otherwise("")
-    return rows.select("host", "path", "n", F.concat("template", deeper).alias("template"))
+def generalise(paths: DataFrame, least_share: float, least_pages: int) -> DataFrame:
+    """Add `template` to distinct rows of host, path and n (pages): a segment stays if enough pages of its branch have it.
 
+    One step per level of the tree. A branch with fewer than `least_pages` pages can keep no further segment, so
+    its rows are finished at once, however long their paths are.
+    """
+    keys = ["host", "template", "segment"]
+    rows = stored(paths.select("host", "path", "n", F.array_remove(F.split("path", "/"), "").alias("rest"), F.lit("").alias("template")))
+    finished = rows.where("size(rest) = 0")
+    while not (rows := rows.where("size(rest) > 0")).isEmpty():
+        rows = rows.withColumn("segment", F.get("rest", F.lit(0)))
+        values = rows.groupBy(keys).agg(F.sum("n").alias("of_value"))
+        branches = values.groupBy("host", "template").agg(F.sum("of_value").alias("of_branch")).where(F.col("of_branch") >= least_pages)
+        common = (F.col("of_value") >= least_pages) & (F.col("of_value") >= least_share * F.col("of_branch"))
+        found = values.join(branches, ["host", "template"]).select(*keys, common.alias("common"))
+        name = F.when(F.col("common"), F.concat(F.lit("/"), "segment")).when(F.col("common").isNotNull(), "/*")
+        rows = stored(rows.join(found, keys, "left").select(
+            "host", "path", "n", F.when(F.col("common").isNotNull(), F.expr("slice(rest, 2, size(rest))")).otherwise(F.array()).alias("rest"),
+            F.concat("template", F.coalesce(name, F.expr("repeat('/*', size(rest))"))).alias("template"),
+        ))
+        finished = finished.unionByName(rows.where("size(rest) = 0"))
+    return finished.select("host", "path", "n", "template")
+
+
+def merge_siblings(labelled: DataFrame) -> DataFrame:
+    """Add `branch`, the template with merged segments as `~`, to rows of host, template, n and n_blocked (labelled pages).
+
+    Siblings differ in one segment. Level by level from the deepest one up, those whose blocked share is within two
+    standard errors of their common one are merged, and count as one branch from then on.
+    """
+    nodes = labelled.withColumn("branch", F.array_remove(F.split("template", "/"), ""))
+    named = nodes.select(F.posexplode("branch")).where("col != '*'").select("pos").distinct()  # siblings differ only there
+    for level in sorted((r.pos for r in named.collect()), reverse=True):
+        merged = F.transform("branch", lambda segment, at: F.when(at == level, F.lit("~")).otherwise(segment))
+        branches = nodes.where(F.size("branch") > level).groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
+        branches = branches.withColumn("merged", merged)
+        siblings = branches.groupBy("host", "merged").agg(F.count("*").alias("siblings"), F.sum("n").alias("n_all"), F.sum("n_blocked").alias("blocked_all"))
+        rate = F.try_divide("blocked_all", "n_all")
+        error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("n")))
+        alike = (F.col("n") == 0) | (F.abs(F.try_divide("n_blocked", "n") - rate) <= 2 * error)
+        moved = branches.join(siblings.where("siblings > 1"), ["host", "merged"]).where(alike).select("host", "branch", "merged")
+        nodes = stored(nodes.join(moved, ["host", "branch"], "left").select(
+            "host", "template", "n", "n_blocked", F.coalesce("merged", "branch").alias("branch")
+        ))
+    return nodes.withColumn("branch", F.concat(F.lit("/"), F.array_join("branch", "/")))
 
-def judge_templates(labelled: DataFrame, weight: float) -> DataFrame:
-    """host, template, branch (the merged template) and blocked, the smoothed share of its labelled pages.
 
-    `labelled` has host, template, n and n_blocked. Siblings share all but the first segment. Those within two
-    standard errors of their common rate are merged into one branch `~`; the others stand alone.
-    """
-    rest = F.regexp_replace("template", "^/[^/]*", "/~")
-    nodes = labelled.withColumn("merged", rest)
-    siblings = nodes.groupBy("host", "merged").agg(F.sum("n").alias("n_all"), F.sum("n_blocked").alias("blocked_all"))
-    rate = F.try_divide("blocked_all", "n_all")
-    error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("n")))
-    alike = (F.col("n") == 0) | (F.abs(F.try_divide("n_blocked", "n") - rate) <= 2 * error)
-    nodes = nodes.join(siblings, ["host", "merged"]).withColumn("branch", F.when(F.coalesce(alike, F.lit(True)), F.col("merged")).otherwise(F.col("template")))
+def judge_templates(labelled: DataFrame, weight: float) -> DataFrame:
+    """host, template, branch (the merged template) and blocked, the smoothed share of its labelled pages."""
+    nodes = merge_siblings(labelled)
     branches = nodes.groupBy("host", "branch").agg(F.sum("n").alias("n_branch"), F.sum("n_blocked").alias("blocked_branch"))
     hosts = branches.groupBy("host").agg(F.sum("n_branch").alias("n_host"), F.sum("blocked_branch").alias("blocked_host"))
     everywhere = labelled.agg((F.sum("n_blocked") + weight * 0.25) / (F.sum("n") + weight)).first()[0]
@@ -76,17 +95,18 @@ def judge_templates(labelled: DataFrame, weight: float) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame, rules: list[Rule], depth: int = 6, least_share: float = 0.02, least_pages: int = 5, weight: float = 4.0, reject_from: float = 0.5
+    pages: DataFrame, rules: list[Rule], least_share: float = 0.02, least_pages: int = 5, weight: float = 4.0, reject_from: float = 0.5
 ) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict (allow or block), template, blocked.
 
     `rule` is null where no rule fits; then the verdict is block if the template's smoothed blocked share is
     at least `reject_from`. A null URL has an empty host and path. Repeated rows count as often as they occur.
+    Paths may have any number of segments; an empty table gives an empty result.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     parsed = parsed.withColumn("decided", decided(rules))
     paths = stored(parsed.groupBy("host", "path").agg(F.count("*").alias("n"), F.first("decided.action").alias("action")))
-    templates = stored(generalise(paths.select("host", "path", "n"), depth, least_share, least_pages))
+    templates = stored(generalise(paths.select("host", "path", "n"), least_share, least_pages))
     known = templates.join(paths.select("host", "path", "action"), ["host", "path"])
     labelled = known.groupBy("host", "template").agg(
         F.sum(F.when(F.col("action").isNotNull(), F.col("n")).otherwise(0)).alias("n"),

@@ -1,6 +1,9 @@
 """Classifiers, URL templates and chat formatting on rows made up for the tests."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from huddle.llm import chat, quality, toxicity, url_templates
 
@@ -107,3 +110,42 @@ def test_chat_round_trip_and_fold(spark):
         "conv_id long, message long, seq long, kind string, role string, text string",
     )
     assert sorted(map(tuple, chat.fold_events(events).collect())) == [(1, 0, "user", "Hi!"), (1, 1, "assistant", "Good day")]
+
+
+def plain_templates(paths, least_share, least_pages):
+    """The template of each path (a tuple of segments), one branch of the tree after another."""
+    found = {(): ()} if () in paths else {}
+    inner = [p for p in paths if p]
+    counts = Counter(p[0] for p in inner)
+    stays = {s for s, n in counts.items() if n >= least_pages and n >= least_share * len(inner)}
+    for name in stays | ({"*"} if counts.keys() - stays else set()):
+        branch = [p for p in inner if (p[0] if p[0] in stays else "*") == name]
+        below = plain_templates([p[1:] for p in branch], least_share, least_pages)
+        found |= {p: (name, *below[p[1:]]) for p in branch}
+    return found
+
+
+def test_templates_equal_a_plain_tree(spark):
+    r = random.Random(5)
+    paths = {tuple(r.choice("aaabbcdefgh") for _ in range(r.randint(0, 9))) for _ in range(600)}
+    rows = [("h", "/" + "/".join(p), 1) for p in paths]
+    got = url_templates.generalise(spark.createDataFrame(rows, "host string, path string, n long"), 0.2, 4)
+    expected = {"/" + "/".join(p): "".join("/" + s for s in t) for p, t in plain_templates(list(paths), 0.2, 4).items()}
+    assert {row.path: row.template for row in got.collect()} == expected
+
+
+@pytest.mark.parametrize("above", ["/a", "/a/b/c/d/e/f"])
+def test_deep_branches_keep_their_own_verdict(spark, above):
+    urls = [f"http://x.com{above}/{kind}/{i}" for kind in ("bad", "good") for i in range(60)] + ["http://x.com" + "/long" * 300]
+    rules = [("block", "x.com", f"{above}/bad/1"), ("allow", "x.com", f"{above}/good/1")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for row in url_templates.filter_urls(pages, rules).where("page_id < 120").collect():
+        assert row.verdict == ("block" if row.page_id < 60 else "allow")
+
+
+def test_only_similar_siblings_are_merged(spark):
+    alike = [("a", "/shop/en/*", 40, 40), ("a", "/shop/fr/*", 30, 30), ("a", "/shop/de/*", 0, 0)]
+    apart = [("b", "/shop/en/*", 40, 40), ("b", "/shop/it/*", 40, 0)]
+    merged = url_templates.merge_siblings(spark.createDataFrame(alike + apart, "host string, template string, n long, n_blocked long"))
+    got = {(row.host, row.template): row.branch for row in merged.collect()}
+    assert got == {(h, t): "/shop/~/*" if h == "a" else t for h, t, _, _ in alike + apart}

@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and gets all documents the one before it kept. Its result is written
 as Parquet and read again, so a lost executor costs one stage at most. The first stage numbers the rows it
-keeps in column `row`. Later ones tell documents apart by it, as ids may be repeated or null.
+keeps in a last column, whose name no other column has. Later ones tell documents apart by it, as ids may be
+repeated or null. Documents may have further columns of any name; an empty table passes all stages.
 """
 
 from __future__ import annotations
@@ -16,25 +17,32 @@ from huddle.llm.storage import stored, tokenizer_file
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
-    """row, as doc_id, and text."""
-    return docs.select(F.col("row").alias("doc_id"), "text")
+    """The row's number, as doc_id, and text."""
+    return docs.select(F.col(docs.columns[-1]).alias("doc_id"), "text")
 
 
 def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of `docs` whose number is in the first column of `rows`."""
-    return docs.join(rows.toDF("row"), "row", "left_semi")
+    """The rows of `docs` whose number is in the only column of `rows`."""
+    kept = rows.toDF("kept row")
+    return docs.join(kept, docs[docs.columns[-1]] == kept["kept row"], "left_semi")
 
 
 def _keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Of each group, the row with the smallest id, null ids last. `groups` has a row's number and its group's."""
+    ids = docs.select(F.col(docs.columns[-1]).alias("row"), "doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    return _keep(docs, docs.select("row", "doc_id").join(groups.toDF("row", "group"), "row").groupBy("group").agg(first).select("first.row"))
+    return _keep(docs, ids.join(groups.toDF("row", "group"), "row").groupBy("group").agg(first).select("first.row"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, and number the others."""
-    judged = quality.classify_quality(docs, table(spark, folder, "labels"), kept=docs.columns)
-    return judged.where("predicted = 1").select(*docs.columns, F.monotonically_increasing_id().alias("row"))
+    # Further columns get names that the classifier's own can't clash with.
+    names = [c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)]
+    judged = quality.classify_quality(docs.toDF(*names), table(spark, folder, "labels"), kept=names)
+    number = "row"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    return judged.where("predicted = 1").select(*names, F.monotonically_increasing_id()).toDF(*docs.columns, number)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

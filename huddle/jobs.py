@@ -26,7 +26,7 @@ from huddle.functions.vocab import (
     RESOLVER_GROUPS,
     TEAM_ALIASES,
 )
-from huddle.operators import cleaning, features, masters, peers, resolve, serving, upsert
+from huddle.operators import careers, cleaning, features, masters, peers, resolve, serving, upsert
 from huddle.operators.joins import lookup_join
 from huddle.plans import graph as graphs
 from huddle.plans import lake_build, traversal
@@ -749,6 +749,37 @@ def team_roster_composition(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.write(features.roster_composition(landing.read("rosters")), CURATED, "team_roster_composition")
 
 
+CAREER_CURVES_SQL = f"""
+WITH listed AS (
+    SELECT DISTINCT gsis_id, season, {_sql_map(f"upper({_sql_strip('position')})", RESOLVER_GROUPS, f"coalesce(upper({_sql_strip('position')}), '')")} AS position_group,
+           CAST(season - entry_year AS INTEGER) AS years_experience
+    FROM rosters WHERE gsis_id IS NOT NULL
+),
+points AS (SELECT player_id, season, avg(fantasy_points) AS points FROM weekly_stats WHERE season_type = 'REG' GROUP BY ALL)
+SELECT position_group, years_experience, count(*) AS player_seasons, count(following.gsis_id) AS returned,
+       count(following.gsis_id) / count(*) AS return_rate, avg(after.points - now.points) AS points_change
+FROM listed
+LEFT JOIN (SELECT DISTINCT gsis_id, season FROM listed) following
+    ON following.gsis_id = listed.gsis_id AND following.season = listed.season + 1
+LEFT JOIN points now ON now.player_id = listed.gsis_id AND now.season = listed.season
+LEFT JOIN points after ON after.player_id = listed.gsis_id AND after.season = listed.season + 1
+WHERE listed.season < (SELECT max(season) FROM listed)
+GROUP BY ALL
+"""
+
+
+def career_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per position group and year of experience: how many players stay another season, and how their scoring changes."""
+    landing, _, lake = _open(spark, source_dir)
+    return lake.write(careers.career_curves(landing.read("rosters"), landing.read("weekly_stats")), CURATED, "career_curves")
+
+
+def injury_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player, every unbroken spell on the injury report, with the snaps before it and the week of return."""
+    _, t, lake = _open(spark, source_dir)
+    return lake.write(careers.injury_spells(t.injuries, t.snaps), CURATED, "injury_spells")
+
+
 def positional_flexibility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per player and regular season: the depth-chart slots held, and the weeks listed and starting."""
     _, t, lake = _open(spark, source_dir)

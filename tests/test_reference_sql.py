@@ -20,6 +20,7 @@ FEEDS = [
 ]
 
 CASES = [
+    ("career_curves", jobs.career_curves, jobs.CAREER_CURVES_SQL),
     ("stage_combine_exports", jobs.stage_combine_exports, jobs.STAGED_COMBINE_SQL),
     ("stage_team_statistics", jobs.stage_team_statistics, jobs.STAGED_TEAM_STATISTICS_SQL),
     ("stage_feeds", jobs.stage_feeds, jobs.STAGED_FEED_COUNTS_SQL),

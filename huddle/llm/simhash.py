@@ -54,6 +54,9 @@ def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
     Variants shared by up to `crowded` fingerprints are paired and checked. Members of larger groups are
     linked through equal neighbours: fingerprints at most one bit from the same value are at most two apart,
     and any two that are so close have such a value in common. Neither way misses or adds a link.
+
+    The joins are merge joins, as Spark takes exploded rows to be no more than those they came from, and would
+    broadcast them through the driver.
     """
     # Key: number of the half and of its wildcard bit, then the half without that bit.
     variants = F.expr("""
@@ -62,13 +65,13 @@ def near_links(prints: DataFrame, crowded: int = 32) -> DataFrame:
     """)
     index = prints.select("fingerprint", F.explode(variants).alias("variant"))
     shared = index.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
-    found = stored(index.join(shared, "variant"))
+    found = stored(index.join(shared.hint("merge"), "variant"))
     few = found.where(F.col("n") <= crowded).select("variant", F.col("fingerprint").alias("a"))
-    pairs = few.join(few.withColumnRenamed("a", "b"), "variant").where("a < b AND bit_count(a ^ b) <= 2").select("a", "b")
+    pairs = few.join(few.withColumnRenamed("a", "b").hint("merge"), "variant").where("a < b AND bit_count(a ^ b) <= 2").select("a", "b")
     near = F.expr("concat(array(fingerprint), transform(sequence(0, 63), bit -> fingerprint ^ shiftleft(1L, bit)))")
     many = found.where(F.col("n") > crowded).select("fingerprint").distinct().select("fingerprint", F.explode(near).alias("value"))
     centres = many.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return pairs.unionByName(many.join(centres, "value").select(F.col("fingerprint").alias("a"), "b")).where("a <> b").distinct()
+    return pairs.unionByName(many.join(centres.hint("merge"), "value").select(F.col("fingerprint").alias("a"), "b")).where("a <> b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:

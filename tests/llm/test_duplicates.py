@@ -64,6 +64,18 @@ def test_near_links_reach_all_within_two_bits(spark, crowded):
     assert all(got.get(v, v) == find(v) for v in values)
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(simhash, "stored", stored)
+    links = simhash.near_links(spark.range(100).withColumnRenamed("id", "fingerprint"))
+    assert not any("Broadcast" in plan for plan in [*plans, links._jdf.queryExecution().executedPlan().toString()])
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(spark.createDataFrame(ODD_ROWS, SCHEMA)).collect()}
     assert got[7] == got[8] == ("0" * 16, 7)

@@ -113,3 +113,13 @@ def test_names_with_a_common_part_are_not_all_paired(spark, monkeypatch):
     for most in (50, 10**6):
         assert similar_pairs(df, df.withColumnRenamed("a", "b"), 90, most).count() >= 1000
     assert candidates[50] < candidates[10**6] / 10
+
+
+def test_segments_are_dealt_out_and_not_broadcast(spark):
+    names = spark.createDataFrame([(x,) for x in _names(random.Random(3), 200)], "a string").distinct()
+    length = F.length("a").cast("int")
+    index = names.select(F.col("a").alias("b"), length.alias("lb"), similarity.max_indels(length, 90).alias("k"))
+    probes = names.select("a", length.alias("la"), length.alias("lb"), similarity.max_indels(length, 90).alias("k"))
+    pairs = segment_candidates(probes, index, 90, 1000)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 4

@@ -1,4 +1,4 @@
-from huddle.operators.resolve import resolution_summary, resolve_ids
+from huddle.operators.resolve import direct_and_crosswalk, resolution_summary, resolve_ids
 
 MASTER = [("1", "Tobin Marsh", "WR"), ("2", "John Lee", "CB"), ("3", "Sam Ortega", "QB"), ("4", "Sam Ortega", "LB"),
           ("5", "Kai Dunn", "FS"), ("6", "Kai Dunn", "CB"), ("7", "Mark Stone", "TE"), ("8", "Eli Banks", "RB")]
@@ -35,6 +35,12 @@ def test_resolution_rules(spark):
     assert out.columns[-2:] == ["player_id", "id_confidence"]
 
 
+def test_name_keys_are_not_made_for_every_row(spark):
+    df = spark.range(5).selectExpr("string(id) name", "'QB' pos")
+    plan = direct_and_crosswalk(df, name_col="name", position_col="pos")._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_direct_id_column_named_player_id(spark):
     df = spark.createDataFrame([("00-1", 2020), (None, 2021)], "player_id string, season int")
     out = resolve_ids(df, _master(spark), gsis_id_col="player_id").collect()

@@ -22,3 +22,9 @@ def test_lookup_join_equals_plain_join(spark, how, max_rows):
     assert got.select(*cols).exceptAll(expected).isEmpty()
     assert expected.exceptAll(got.select(*cols)).isEmpty()
     assert got.count() == expected.count()
+
+
+def test_large_lookup_side_is_not_broadcast(spark):
+    df = spark.range(10).withColumnRenamed("id", "k")
+    joined = lookup_join(df, df, ["k"], max_rows=0)
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()

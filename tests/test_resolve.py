@@ -1,4 +1,4 @@
-from huddle.operators.resolve import direct_and_crosswalk, resolution_summary, resolve_ids
+from huddle.operators.resolve import direct_and_crosswalk, master_name_index, name_decisions, resolution_summary, resolve_ids
 
 MASTER = [("1", "Tobin Marsh", "WR"), ("2", "John Lee", "CB"), ("3", "Sam Ortega", "QB"), ("4", "Sam Ortega", "LB"),
           ("5", "Kai Dunn", "FS"), ("6", "Kai Dunn", "CB"), ("7", "Mark Stone", "TE"), ("8", "Eli Banks", "RB")]
@@ -41,6 +41,13 @@ def test_name_keys_are_not_made_for_every_row(spark):
     assert "regexp_replace" not in plan
 
 
+def test_tables_of_names_are_not_broadcast(spark):
+    queries = spark.createDataFrame([("jon lee", "QB")], "nk string, grp string")
+    plan = name_decisions(queries, master_name_index(_master(spark)))._jdf.queryExecution().executedPlan().toString()
+    # Counts of single characters may be: there are few.
+    assert [line for line in plan.split("\n") if "BroadcastHashJoin" in line and "token" not in line] == []
+
+
 def test_direct_id_column_named_player_id(spark):
     df = spark.createDataFrame([("00-1", 2020), (None, 2021)], "player_id string, season int")
     out = resolve_ids(df, _master(spark), gsis_id_col="player_id").collect()

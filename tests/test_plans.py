@@ -3,7 +3,7 @@
 import os
 
 from huddle import jobs
-from huddle.operators import features
+from huddle.operators import features, serving
 from huddle.plans.tables import Tables
 from huddle.sources.lake import Landing
 
@@ -53,3 +53,15 @@ def test_resolution_has_no_pairwise_join_and_no_shuffle_of_the_feed(spark, data_
     joins = [line for line in plan.split("\n") if "Join" in line]
     # the outermost join attaches the decisions to the feed: a broadcast, so the feed is not shuffled
     assert "BroadcastHashJoin" in joins[0], plan
+
+
+def _players(spark):
+    return spark.range(3).selectExpr("string(id) player_id", "'A' player_name", "'QB' position")
+
+
+def test_feature_tables_are_joined_without_broadcast(spark):
+    players = _players(spark)
+    scores = players.selectExpr("player_id", "2020 season", *[f"1D {c}_score" for c in ("speed", "burst", "production", "durability")])
+    df = serving.join_feature_tables(players, scores, scores, scores)
+    assert df.count() == 3
+    assert "BroadcastHashJoin" not in _plan(df)

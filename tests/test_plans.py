@@ -4,6 +4,8 @@ import os
 
 from huddle import jobs
 from huddle.operators import features, serving
+from huddle.plans import traversal
+from huddle.plans.graph import GraphTables
 from huddle.plans.tables import Tables
 from huddle.sources.lake import Landing
 
@@ -65,3 +67,14 @@ def test_feature_tables_are_joined_without_broadcast(spark):
     df = serving.join_feature_tables(players, scores, scores, scores)
     assert df.count() == 3
     assert "BroadcastHashJoin" not in _plan(df)
+
+
+def test_graph_tables_of_players_are_not_broadcast(spark):
+    players = _players(spark)
+    edges = players.selectExpr(
+        "player_id", "'LV' team", "2020 season", "2020 year", "2020 year_signed", "1 round", "1 pick", "1 years", "1D apy", "1D car_av", "1D draft_value_score"
+    )
+    g = GraphTables({"Player": players}, dict.fromkeys(("CONTRACTED_BY", "DRAFTED_BY", "INJURED_DURING", "SELECTED_IN_DRAFT"), edges))
+    for df in traversal.career_path(g), traversal.team_roster(g, "LV"), traversal.team_draft_history(g, "LV"):
+        assert df.count() == 3
+        assert "BroadcastHashJoin" not in _plan(df)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from huddle.functions.lcs import lcs_length, lcs_lengths
 from huddle.operators import similarity
-from huddle.operators.similarity import segment_candidates, similar_pairs
+from huddle.operators.similarity import dealt, segment_candidates, similar_pairs
 
 
 def dp_lcs(a, b):
@@ -123,3 +123,18 @@ def test_segments_are_dealt_out_and_not_broadcast(spark):
     pairs = segment_candidates(probes, index, 90, 1000)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert pairs.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_few_dissimilar_names_are_scored(spark, monkeypatch):
+    """Names of the same few syllables share short segments, though hardly any are alike as a whole."""
+    scored = []
+
+    def counted(df, *columns):
+        if not columns:
+            scored.append(df.count())
+        return dealt(df, *columns)
+
+    monkeypatch.setattr(similarity, "dealt", counted)
+    names = spark.createDataFrame([(x,) for x in sorted(set(_names(random.Random(4), 1500)))], "a string")
+    found = similar_pairs(names, names.withColumnRenamed("a", "b"), 90).count()
+    assert len(scored) == 1 and found <= scored[0] < 4 * found

@@ -94,6 +94,16 @@ def test_html_staging(spark):
     assert b.school is None and b.height_in is None and b.draft_team is None and b.shuttle == 4.2
 
 
+def test_exports_of_one_file_are_parsed_by_many_tasks(spark):
+    from huddle.sources.html_tables import stage_combine
+
+    html = "<table><tbody><tr><th>Al Ray</th><td>WR</td></tr></tbody></table>"
+    exports = spark.createDataFrame([(i, html) for i in range(40)], "export_id long, html string").coalesce(1)
+    rows = stage_combine(exports).select("export_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.export_id for r in rows) == list(range(40))
+    assert len({r.task for r in rows}) > 1
+
+
 def test_character_references_and_several_bodies(spark):
     from huddle.sources.html_tables import decode_references, explode_table
 

@@ -125,6 +125,16 @@ def test_segments_are_dealt_out_and_not_broadcast(spark):
     assert pairs.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_further_matches_start_from_stored_rows(spark):
+    """Else the plan of each further match holds all steps before it several times."""
+    names = spark.createDataFrame([(x,) for x in _names(random.Random(3), 200)], "a string").distinct()
+    length = F.length("a").cast("int")
+    index = names.select(F.col("a").alias("b"), length.alias("lb"), similarity.max_indels(length, 90).alias("k"))
+    probes = names.select("a", length.alias("la"), length.alias("lb"), similarity.max_indels(length, 90).alias("k"))
+    plan = segment_candidates(probes, index, 90, 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") < 15
+
+
 def test_few_dissimilar_names_are_scored(spark, monkeypatch):
     """Names of the same few syllables share short segments, though hardly any are alike as a whole."""
     scored = []

@@ -48,6 +48,13 @@ def test_tables_of_names_are_not_broadcast(spark):
     assert [line for line in plan.split("\n") if "BroadcastHashJoin" in line and "token" not in line] == []
 
 
+def test_resolved_feed_does_not_hold_the_matching_of_names(spark):
+    df = spark.createDataFrame([("Jon Lee", "QB"), ("Tobin Marsh", "WR")], "name string, pos string")
+    out = resolve_ids(df, _master(spark), name_col="name", position_col="pos")
+    assert "levenshtein" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.player_id for r in out.collect()} == {"1", "2"}
+
+
 def test_direct_id_column_named_player_id(spark):
     df = spark.createDataFrame([("00-1", 2020), (None, 2021)], "player_id string, season int")
     out = resolve_ids(df, _master(spark), gsis_id_col="player_id").collect()
